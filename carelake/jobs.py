@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import cohorts, operations
+from carelake.plans import alerting, cohorts, delivery, operations
+from carelake.session import run_folder
+from carelake.sources import alerts
 from carelake.sources.tables import Tables
 
 # Reporting clock of the records extract (zone-free wall-clock time).
@@ -144,3 +146,82 @@ def cross_source_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_los_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.los_quantiles(length_of_stay(spark, data_dir))
+
+
+# ------------------------------------------------------------------- alerts
+
+def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the valid alert bodies; invalid bodies go to a quarantine table."""
+    feed = Tables(spark, data_dir).alert_events
+    quarantine = run_folder(spark, "event_quarantine")
+    alerts.invalid_bodies(feed).write.parquet(quarantine)
+    return alerts.valid_events(feed)
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.valid_events(Tables(spark, data_dir).alert_events)
+
+
+def event_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.flatten_events(_events(spark, data_dir))
+
+
+def vitals_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.validate_vitals(_events(spark, data_dir)).select("event_offset", "systolic_bp", "diastolic_bp", "status")
+
+
+def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.triage(alerting.validate_vitals(_events(spark, data_dir)))
+
+
+def event_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _triaged(spark, data_dir).select(
+        "event_offset", "patient_id", "encounter_id", "alert_reason", "review_required", "status"
+    )
+
+
+def care_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.care_briefings(_triaged(spark, data_dir))
+
+
+def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed briefings; also written partitioned by channel under the work folder."""
+    routed = alerting.route(care_briefings(spark, data_dir), Tables(spark, data_dir).care_routes)
+    routed.write.partitionBy("channel").parquet(run_folder(spark, "briefings_by_channel"))
+    return routed
+
+
+def dx_description_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.dx_description_check(_events(spark, data_dir), Tables(spark, data_dir).dx_codes)
+
+
+def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.latest_vitals(Tables(spark, data_dir).vital_signs)
+
+
+def alert_payloads(spark: SparkSession, data_dir: str, as_of: str = REPORT_CLOCK) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return alerting.alert_payloads(
+        high_risk_alerts(spark, data_dir, as_of=as_of),
+        t.patients,
+        cohorts.latest_encounter(t.encounters),
+        alerting.latest_vitals(t.vital_signs),
+        as_of,
+    )
+
+
+def alert_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.alert_json(alert_payloads(spark, data_dir))
+
+
+def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerting.event_dedup(Tables(spark, data_dir).alert_events)
+
+
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return delivery.delivery_outcomes(t.delivery_log, t.alert_events)
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_summary(spark, delivery_outcomes(spark, data_dir))
