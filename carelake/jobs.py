@@ -13,10 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import alerting, cohorts, delivery, operations
+from carelake.plans import alerting, cohorts, delivery, identity, ingest, operations
 from carelake.session import run_folder
-from carelake.sources import alerts
-from carelake.sources.tables import Tables
+from pyspark.sql import functions as F
+
+from carelake.operators import integrity, merge
+from carelake.sources import alerts, landing
+from carelake import store
+from carelake.sources.tables import ALL_INPUT_TABLES, Tables
 
 # Reporting clock of the records extract (zone-free wall-clock time).
 REPORT_CLOCK = "2024-06-30 12:00:00"
@@ -225,3 +229,173 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivery_summary(spark, delivery_outcomes(spark, data_dir))
+
+
+# ------------------------------------------------------------------ landing
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.csv_scan(Tables(spark, data_dir).csv_landing)
+
+
+def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.header_check(Tables(spark, data_dir).csv_landing)
+
+
+def type_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.type_check(Tables(spark, data_dir).csv_landing)
+
+
+def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Typed rows of one table's landing files; rejected lines go to a quarantine table."""
+    lines = Tables(spark, data_dir).csv_landing
+    landing.rejected(lines, table).write.parquet(run_folder(spark, f"rejected_{table}"))
+    return landing.load(lines, table)
+
+
+def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "patients")
+
+
+def load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "encounters")
+
+
+def load_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "conditions")
+
+
+def load_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, "medications")
+
+
+def landing_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_report(Tables(spark, data_dir).csv_landing)
+
+
+def _merge(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Upsert accepted landing rows into ``table``; the merged table is stored and read back."""
+    t = Tables(spark, data_dir)
+    merged = merge.upsert(getattr(t, table), landing.load(t.csv_landing, table))
+    return store.write_version(spark, merged, f"merged_{table}")
+
+
+def merge_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge(spark, data_dir, "encounters")
+
+
+def merge_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _merge(spark, data_dir, "patients")
+
+
+# ---------------------------------------------------------------- integrity
+
+def pk_check_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.primary_key_violations(Tables(spark, data_dir).patients)
+
+
+def pk_check_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.primary_key_violations(Tables(spark, data_dir).encounters)
+
+
+def _purge(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Every row with ``kept``; kept rows become the cleaned table, purged rows go to quarantine."""
+    t = Tables(spark, data_dir)
+    split = integrity.purge_split(getattr(t, table), t.encounters)
+    folder = run_folder(spark, f"purge_{table}")
+    split.write.partitionBy("kept").parquet(folder)
+    return spark.read.parquet(folder).select(*getattr(t, table).columns, "kept")
+
+
+def purge_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _purge(spark, data_dir, "conditions")
+
+
+def purge_medications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _purge(spark, data_dir, "medications")
+
+
+def fk_encounter_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return integrity.orphan_rows(t.encounters, t.patients, "PATIENT").select("Id", "PATIENT")
+
+
+def _fk(child: DataFrame, parent: DataFrame, ref: str) -> DataFrame:
+    return integrity.orphan_rows(child, parent, ref).select("PATIENT", "ENCOUNTER", "CODE", "START")
+
+
+def fk_condition_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _fk(integrity.kept_rows(t.conditions, t.encounters), t.patients, "PATIENT")
+
+
+def fk_condition_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _fk(t.conditions, t.encounters, "ENCOUNTER")
+
+
+def fk_medication_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _fk(integrity.kept_rows(t.medications, t.encounters), t.patients, "PATIENT")
+
+
+def fk_medication_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return _fk(t.medications, t.encounters, "ENCOUNTER")
+
+
+def stay_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.stay_time_issues(Tables(spark, data_dir).encounters)
+
+
+# Reference columns and the key they point at: (table, column, parent table).
+REFERENCES = (
+    ("encounters", "PATIENT", "patients"),
+    ("conditions", "PATIENT", "patients"),
+    ("conditions", "ENCOUNTER", "encounters"),
+    ("medications", "PATIENT", "patients"),
+    ("medications", "ENCOUNTER", "encounters"),
+    ("vital_signs", "ENCOUNTER", "encounters"),
+    ("vital_signs", "PATIENT", "patients"),
+)
+
+
+def key_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each reference column meets its key: exact, only after folding, unmatched or NULL."""
+    t = Tables(spark, data_dir)
+    out = None
+    for table, column, parent in REFERENCES:
+        counts = integrity.key_match_counts(getattr(t, table), column, getattr(t, parent))
+        row = counts.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                            "exact", "folded", "unmatched", "nulls")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def duplicate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    out = None
+    for table in ("conditions", "medications", "vital_signs"):
+        row = integrity.duplicate_stats(getattr(t, table)).select(F.lit(table).alias("table_name"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def cross_patient_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return integrity.cross_patient_mismatch(t.conditions, t.medications, t.encounters)
+
+
+def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.identity_groups(Tables(spark, data_dir).patients)
+
+
+# ------------------------------------------------------------------- ingest
+
+def ehr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ingest.ingest(spark, t.patients, t.encounters, t.conditions, t.medications)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ingest.full_refresh(spark, {name: getattr(t, name) for name in ALL_INPUT_TABLES})

@@ -132,3 +132,27 @@ def duplicate_stats(df: DataFrame) -> DataFrame:
         (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("duplicate_rows"),
         "repeated_groups",
     )
+
+
+def cross_patient_mismatch(conditions: DataFrame, medications: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Condition and medication rows whose patient is none of their encounter's patients.
+
+    The encounter side is first reduced to one row per encounter Id with
+    the set bounds of its non-NULL patients, so the join is one-to-one per
+    fact row whatever the encounter's repeats.
+    """
+    enc = (
+        encounters.where(F.col("PATIENT").isNotNull())
+        .groupBy(norm_key("Id").alias("_eid"))
+        .agg(F.collect_set(norm_key("PATIENT")).alias("_pats"), F.min(norm_key("PATIENT")).alias("encounter_patient"))
+    )
+    facts = conditions.select(
+        F.lit("conditions").alias("source"), "PATIENT", "ENCOUNTER", "CODE", F.col("START").cast("timestamp_ntz").alias("START")
+    ).unionByName(
+        medications.select(F.lit("medications").alias("source"), "PATIENT", "ENCOUNTER", "CODE", "START")
+    ).where(F.col("PATIENT").isNotNull() & F.col("ENCOUNTER").isNotNull())
+    j = facts.join(enc, norm_key("ENCOUNTER") == enc["_eid"])
+    return j.where(~F.array_contains("_pats", norm_key("PATIENT"))).select(
+        "source", norm_key("PATIENT").alias("PATIENT"), norm_key("ENCOUNTER").alias("ENCOUNTER"),
+        "encounter_patient", "CODE", "START",
+    )
