@@ -303,7 +303,8 @@ def _purge(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     split = integrity.purge_split(getattr(t, table), t.encounters)
     folder = run_folder(spark, f"purge_{table}")
     split.write.partitionBy("kept").parquet(folder)
-    return spark.read.parquet(folder).select(*getattr(t, table).columns, "kept")
+    stored = spark.read.parquet(folder)
+    return stored.select(*getattr(t, table).columns, F.col("kept").cast("boolean").alias("kept"))
 
 
 def purge_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
