@@ -13,14 +13,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans import alerting, cohorts, delivery, identity, ingest, operations
-from carelake.session import run_folder
 from pyspark.sql import functions as F
 
+from carelake import store
 from carelake.operators import integrity, merge
+from carelake.plans import alerting, cohorts, delivery, identity, ingest, operations
+from carelake.session import local_path, run_folder
 from carelake.sources import alerts, landing
-from carelake import store
 from carelake.sources.tables import ALL_INPUT_TABLES, Tables
+from carelake.streaming import alert_feed, encounter_feed
+from carelake.streaming.feeds import read_batches, table_stream
 
 # Reporting clock of the records extract (zone-free wall-clock time).
 REPORT_CLOCK = "2024-06-30 12:00:00"
@@ -400,3 +402,94 @@ def ehr_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return ingest.full_refresh(spark, {name: getattr(t, name) for name in ALL_INPUT_TABLES})
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Each stream job reads its input table as a stream, processes everything
+# available, stops, and returns its stored result.  ``state`` names the job's
+# folder (outputs and checkpoint); a rerun with the same folder resumes from
+# the checkpoint instead of starting over.  By default a fresh folder under
+# the shared work folder is used.
+
+def _state(spark: SparkSession, purpose: str, state: str | None) -> str:
+    return state or run_folder(spark, purpose)
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def event_stream_ingest(spark: SparkSession, data_dir: str, state: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Typed events ingested from the alert feed stream (invalid bodies to ``<state>/quarantine``)."""
+    folder = _state(spark, "event_stream", state)
+    out = alert_feed.IngestOutputs(f"{folder}/events", f"{folder}/quarantine", f"{folder}/checkpoint")
+    alert_feed.ingest_events(table_stream(spark, _table_path(data_dir, "alert_events"), max_files), out)
+    return alert_feed.stored_events(spark, out.events)
+
+
+def streaming_briefings(spark: SparkSession, data_dir: str, state: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Routed care briefings produced from the alert feed stream, stored per channel."""
+    folder = _state(spark, "briefing_stream", state)
+    routes = Tables(spark, data_dir).care_routes
+    alert_feed.stream_briefings(table_stream(spark, _table_path(data_dir, "alert_events"), max_files), routes,
+                                f"{folder}/briefings", f"{folder}/checkpoint")
+    return alert_feed.stored_briefings(spark, f"{folder}/briefings")
+
+
+def streaming_delivery(spark: SparkSession, data_dir: str, url: str | None = None, state: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Receipts of posting each routed briefing from the alert feed stream to ``url``.
+
+    Without ``url`` the briefings are dropped into an outbox folder under the
+    job's folder, which a collector picks up.
+    """
+    folder = _state(spark, "delivery_stream", state)
+    target = url or f"file://{local_path(folder)}/outbox"
+    routes = Tables(spark, data_dir).care_routes
+    alert_feed.stream_deliveries(table_stream(spark, _table_path(data_dir, "alert_events"), max_files), routes,
+                                 target, f"{folder}/receipts", f"{folder}/checkpoint")
+    return read_batches(spark, f"{folder}/receipts")
+
+
+def streaming_alerts(spark: SparkSession, data_dir: str, state: str | None = None,
+                     max_files: int | None = None, as_of: str | None = REPORT_CLOCK) -> DataFrame:
+    """The high-risk alert list kept current while encounters stream in; the list after the last batch."""
+    folder = _state(spark, "alert_stream", state)
+    t = Tables(spark, data_dir)
+    encounter_feed.alert_list_updates(
+        table_stream(spark, _table_path(data_dir, "encounters"), max_files), t.patients, t.conditions,
+        f"{folder}/state", f"{folder}/checkpoint", as_of=as_of,
+    )
+    return encounter_feed.latest_list(spark, f"{folder}/state")
+
+
+def streaming_utilization(spark: SparkSession, data_dir: str, state: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Per-patient encounter counts over trailing 30-day windows, closed by a 2-day watermark."""
+    folder = _state(spark, "utilization_stream", state)
+    encounter_feed.utilization_windows(table_stream(spark, _table_path(data_dir, "encounters"), max_files),
+                                       f"{folder}/windows", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/windows")
+
+
+def streaming_volume(spark: SparkSession, data_dir: str, state: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Monthly encounters and exact distinct patients kept current as encounters stream in."""
+    folder = _state(spark, "volume_stream", state)
+    encounter_feed.volume_updates(table_stream(spark, _table_path(data_dir, "encounters"), max_files),
+                                  f"{folder}/state", f"{folder}/checkpoint")
+    return encounter_feed.stored_volume(spark, f"{folder}/state")
+
+
+def streaming_encounter_upsert(spark: SparkSession, data_dir: str, state: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
+    """Landing encounter lines upserted into the stored encounters batch by batch."""
+    folder = _state(spark, "upsert_stream", state)
+    encounter_feed.encounter_upserts(
+        table_stream(spark, _table_path(data_dir, "csv_landing"), max_files), Tables(spark, data_dir).encounters,
+        f"{folder}/state", f"{folder}/checkpoint",
+    )
+    return encounter_feed.upserted_encounters(spark, f"{folder}/state")

@@ -10,6 +10,9 @@ written once and read back, so later actions never re-send.
 from __future__ import annotations
 
 import hashlib
+import json
+import os
+import uuid
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -73,6 +76,32 @@ def http_transport(url: str, data: bytes, headers: dict, timeout: float) -> tupl
         return None, str(getattr(e, "reason", e)), None
 
 
+def outbox_transport(url: str, data: bytes, headers: dict, timeout: float) -> tuple[int | None, str, str | None]:
+    """Drop ``data`` into the folder named by a ``file:`` URL as ``<idempotency key>.json``.
+
+    A receiver that collects from a shared folder instead of over HTTP; the
+    file is written under a temporary name and renamed, so a collector never
+    sees half a body, and a repeat of the same body lands on the same name.
+    """
+    folder = url[len("file://"):] if url.startswith("file://") else url[len("file:"):]
+    os.makedirs(folder, exist_ok=True)
+    name = headers.get("Idempotency-Key") or hashlib.sha256(data).hexdigest()
+    final = os.path.join(folder, f"{name}.json")
+    try:
+        tmp = f"{final}.{uuid.uuid4().hex}.tmp"
+        with open(tmp, "wb") as fh:
+            fh.write(data)
+        os.replace(tmp, final)
+    except OSError as e:
+        return None, str(e), None
+    return 201, "Created", json.dumps({"stored": name})
+
+
+def transport_for(url: str) -> Transport:
+    """HTTP(S) URLs are posted to; ``file:`` URLs name an outbox folder."""
+    return outbox_transport if url.startswith("file:") else http_transport
+
+
 def _sender(url: str, transport: Transport, timeout: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -97,18 +126,20 @@ def deliver(
     bodies: DataFrame,
     url: str,
     receipts_path: str,
-    transport: Transport = http_transport,
+    transport: Transport | None = None,
     timeout: float = 10.0,
     concurrency: int | None = None,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """POST every ``body`` to ``url`` and store one receipt per attempt at ``receipts_path``.
 
-    ``concurrency`` caps the number of tasks posting at once.  Returns the
-    stored receipts.
+    ``concurrency`` caps the number of tasks posting at once; ``mode`` is the
+    write mode of the receipts ('overwrite' when a replayed batch rewrites
+    its own receipts).  Returns the stored receipts.
     """
     src = bodies.select("body")
     if concurrency:
         src = src.repartition(concurrency)
-    receipts = src.mapInPandas(_sender(url, transport, timeout), RECEIPT_SCHEMA)
-    receipts.write.mode("errorifexists").parquet(receipts_path)
+    receipts = src.mapInPandas(_sender(url, transport or transport_for(url), timeout), RECEIPT_SCHEMA)
+    receipts.write.mode(mode).parquet(receipts_path)
     return bodies.sparkSession.read.parquet(receipts_path)

@@ -9,18 +9,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "carelake") -> SparkSession:
-    """A local session with the settings the library expects (UTC clock, AQE on)."""
+def local_session(cores: int = 8, app: str = "carelake", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the library expects (UTC clock, AQE on).
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir``, the work folder.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -42,7 +48,6 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         configured = tempfile.mkdtemp(prefix="carelake-")
         sc.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
