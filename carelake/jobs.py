@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake import store
 from carelake.operators import integrity, merge
-from carelake.plans import alerting, cohorts, delivery, identity, ingest, operations
+from carelake.plans import alerting, cohorts, delivery, identity, ingest, operations, risk_model
 from carelake.session import local_path, run_folder
 from carelake.sources import alerts, landing
 from carelake.sources.tables import ALL_INPUT_TABLES, Tables
@@ -493,3 +493,63 @@ def streaming_encounter_upsert(spark: SparkSession, data_dir: str, state: str |
         f"{folder}/state", f"{folder}/checkpoint",
     )
     return encounter_feed.upserted_encounters(spark, f"{folder}/state")
+
+
+# ------------------------------------------------------------ risk model
+
+def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission risk score of every inpatient stay, from a model learned on past stays."""
+    t = Tables(spark, data_dir)
+    scores, _, _ = risk_model.readmission_risk(
+        readmissions(spark, data_dir), risk_stratification(spark, data_dir), t.patients, t.conditions
+    )
+    return scores
+
+
+# ------------------------------------------------------------ views and delivery
+
+# The analyses published as SQL views, queryable by name.
+VIEW_NAMES = ("readmissions", "risk_stratification", "high_risk_alerts")
+
+
+def register_views(spark: SparkSession, data_dir: str, as_of: str | None = REPORT_CLOCK) -> DataFrame:
+    """Create or replace the three analysis views over the stored tables; one row per view with its row count.
+
+    With ``as_of=None`` the alert view reads the clock each time it is queried.
+    """
+    plans = {
+        "readmissions": readmissions(spark, data_dir),
+        "risk_stratification": risk_stratification(spark, data_dir),
+        "high_risk_alerts": high_risk_alerts(spark, data_dir, as_of=as_of),
+    }
+    for name in VIEW_NAMES:
+        plans[name].createOrReplaceTempView(name)
+    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(name).alias("view_name"), "rows") for name in VIEW_NAMES]
+    result = counts[0]
+    for more in counts[1:]:
+        result = result.unionByName(more)
+    return result
+
+
+def webhook_sink(spark: SparkSession, data_dir: str, url: str | None = None, state: str | None = None) -> DataFrame:
+    """Post each alert body to ``url`` and return one stored receipt per attempt.
+
+    Without ``url`` the bodies are dropped into an outbox folder under the
+    job's folder, which a collector picks up.
+    """
+    folder = _state(spark, "webhook", state)
+    bodies = alert_json(spark, data_dir)
+    bodies.write.mode("overwrite").parquet(f"{folder}/bodies")
+    target = url or f"file://{local_path(folder)}/outbox"
+    return delivery.deliver(spark.read.parquet(f"{folder}/bodies"), target, f"{folder}/receipts", mode="overwrite")
+
+
+def alert_delivery(spark: SparkSession, data_dir: str, url: str | None = None, state: str | None = None) -> DataFrame:
+    """The whole alert job: list, payloads, JSON bodies, posts and receipts; one row per attempt with its patient and outcome."""
+    folder = _state(spark, "alert_delivery", state)
+    receipts = webhook_sink(spark, data_dir, url=url, state=folder)
+    bodies = spark.read.parquet(f"{folder}/bodies").select("PatientID", "event_key")
+    return receipts.join(bodies, "event_key", "left").select(
+        "PatientID", "event_key", "status_code", "reason", delivery.outcome_of().alias("outcome"),
+    )
