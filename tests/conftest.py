@@ -43,3 +43,8 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return str(data_root() / "odd")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return str(data_root() / "sf0.001")
