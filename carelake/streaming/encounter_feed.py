@@ -126,6 +126,8 @@ def volume_updates(stream: DataFrame, state: str, checkpoint: str) -> None:
         winners = current_encounters(candidates.drop("period")).withColumn("period", month_start("START"))
         touched = candidates.select("period").union(winners.select("period")).distinct()
         if stored is not None:
+            # ``touched`` holds at most one row per calendar month, a bound
+            # independent of the data volume, so it is broadcast.
             keep = (
                 stored.join(F.broadcast(touched), "period", "left_semi")
                 .join(ids, norm_key(stored["Id"]) == ids["_k"], "left_anti")
