@@ -1,7 +1,8 @@
 """Readmission risk: a model learned from past inpatient stays that scores every stay.
 
 Each stay of the readmission analysis becomes one feature row: length of
-stay, the patient's number of earlier stays, age at admission, sex, the
+stay, the patient's number of earlier stays and of earlier stays followed
+by a readmission, age at admission, sex, the
 diagnosis flags of the risk stratification and the patient's number of
 recorded conditions.  The label is the 30-day readmission flag.
 
@@ -32,16 +33,20 @@ from carelake.operators.versions import current_patients
 from carelake.session import work_dir
 
 FEATURES = [
-    "los_days", "open_stay", "prior_stays", "age", "is_male",
+    "los_days", "open_stay", "prior_stays", "prior_readmissions", "age", "is_male",
     "Has_Diabetes", "Has_Hypertension", "Has_Asthma", "condition_rows",
 ]
 
 
 def stay_features(readmitted: DataFrame, risk: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per stay with the model's features and its label ``readmitted`` (0 or 1)."""
+    order = ["AdmissionDate", "CurrentEncounterId"]
+    stays = with_count_before(readmitted, ["PatientId"], order, F.lit(True), F.to_date("AdmissionDate"), "prior_stays")
+    # Earlier stays followed by a readmission; the latest of them is known by
+    # this admission at the latest, so the count uses no future outcome.
     stays = with_count_before(
-        readmitted, ["PatientId"], ["AdmissionDate", "CurrentEncounterId"], F.lit(True),
-        F.to_date("AdmissionDate"), "prior_stays",
+        stays, ["PatientId"], order, F.col("Is_30_Day_Readmission") == "yes", F.to_date("AdmissionDate"),
+        "prior_readmissions",
     )
     per_patient = current_patients(patients).select(
         F.col("Id").alias("PatientId"), F.year("BIRTHDATE").alias("birth_year"),
@@ -60,6 +65,7 @@ def stay_features(readmitted: DataFrame, risk: DataFrame, patients: DataFrame, c
         F.when(los >= 0, los).otherwise(0).cast("double").alias("los_days"),
         F.col("DischargeDate").isNull().cast("double").alias("open_stay"),
         F.col("prior_stays").cast("double").alias("prior_stays"),
+        F.col("prior_readmissions").cast("double").alias("prior_readmissions"),
         F.coalesce(F.year("AdmissionDate") - F.col("birth_year"), F.lit(0)).cast("double").alias("age"),
         F.coalesce("is_male", F.lit(0.0)).alias("is_male"),
         *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in ("Has_Diabetes", "Has_Hypertension", "Has_Asthma")],
