@@ -536,13 +536,14 @@ def webhook_sink(spark: SparkSession, data_dir: str, url: str | None = None, sta
     """Post each alert body to ``url`` and return one stored receipt per attempt.
 
     Without ``url`` the bodies are dropped into an outbox folder under the
-    job's folder, which a collector picks up.
+    job's folder, which a collector picks up.  A ``state`` folder that
+    already holds bodies or receipts is refused rather than replaced.
     """
     folder = _state(spark, "webhook", state)
     bodies = alert_json(spark, data_dir)
-    bodies.write.mode("overwrite").parquet(f"{folder}/bodies")
+    bodies.write.parquet(f"{folder}/bodies")
     target = url or f"file://{local_path(folder)}/outbox"
-    return delivery.deliver(spark.read.parquet(f"{folder}/bodies"), target, f"{folder}/receipts", mode="overwrite")
+    return delivery.deliver(spark.read.parquet(f"{folder}/bodies"), target, f"{folder}/receipts")
 
 
 def alert_delivery(spark: SparkSession, data_dir: str, url: str | None = None, state: str | None = None) -> DataFrame:
