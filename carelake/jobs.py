@@ -191,10 +191,15 @@ def care_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routed briefings; also written partitioned by channel under the work folder."""
+    """Routed briefings, stored partitioned by channel under the work folder and read back.
+
+    Reading the stored copy keeps later actions from recomputing the parse,
+    triage and routing.
+    """
     routed = alerting.route(care_briefings(spark, data_dir), Tables(spark, data_dir).care_routes)
-    routed.write.partitionBy("channel").parquet(run_folder(spark, "briefings_by_channel"))
-    return routed
+    folder = run_folder(spark, "briefings_by_channel")
+    routed.write.partitionBy("channel").parquet(folder)
+    return spark.read.schema(routed.schema).parquet(folder).select(*routed.columns)
 
 
 def dx_description_check(spark: SparkSession, data_dir: str) -> DataFrame:
