@@ -34,7 +34,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, database: str = DEFAU
     version = f"{database_location(spark, database)}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(version)
     full = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         current = spark.table(full).schema
         written = spark.read.parquet(version).schema
         if current == written:
