@@ -11,13 +11,15 @@ analyses are evaluated at it unless another ``as_of`` is given.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
 from carelake import store
 from carelake.operators import integrity, merge
-from carelake.plans import alerting, cohorts, delivery, identity, ingest, operations, risk_model
+from carelake.plans import alerting, briefing_writer, cohorts, delivery, identity, ingest, operations, risk_model
 from carelake.session import local_path, run_folder
 from carelake.sources import alerts, landing
 from carelake.sources.tables import ALL_INPUT_TABLES, Tables
@@ -190,6 +192,37 @@ def care_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerting.care_briefings(_triaged(spark, data_dir))
 
 
+def briefing_writer_of(spark: SparkSession) -> tuple[briefing_writer.Writer | None, str | None]:
+    """The model writer named by the session, or (None, None) when none is set.
+
+    ``spark.carelake.briefing.url`` is an OpenAI-compatible chat-completions
+    endpoint, ``spark.carelake.briefing.model`` the model to ask and
+    ``spark.carelake.briefing.keyEnv`` the environment variable holding its key.
+    """
+    url = spark.conf.get("spark.carelake.briefing.url", None)
+    if not url:
+        return None, None
+    model = spark.conf.get("spark.carelake.briefing.model", None) or "default"
+    key_env = spark.conf.get("spark.carelake.briefing.keyEnv", None)
+    key = os.environ.get(key_env) if key_env else None
+    return briefing_writer.chat_writer(url, model, api_key=key), model
+
+
+def care_briefings_generated(spark: SparkSession, data_dir: str, writer: briefing_writer.Writer | None = None,
+                             model: str | None = None) -> DataFrame:
+    """A model-written three-bullet briefing per triaged event, the template where the model fails.
+
+    Without a ``writer`` the one named by the session is used; with none set,
+    every row falls back to the template and says so.  Replies are stored
+    under the work folder, so the model is asked once per distinct prompt.
+    """
+    if writer is None:
+        writer, model = briefing_writer_of(spark)
+    return briefing_writer.generated_briefings(
+        _triaged(spark, data_dir), writer, run_folder(spark, "briefing_replies"), model=model
+    )
+
+
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed briefings, stored partitioned by channel under the work folder and read back.
 
