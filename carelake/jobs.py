@@ -160,10 +160,8 @@ def approx_los_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events of the valid alert bodies; invalid bodies go to a quarantine table."""
-    feed = Tables(spark, data_dir).alert_events
-    quarantine = run_folder(spark, "event_quarantine")
-    alerts.invalid_bodies(feed).write.parquet(quarantine)
-    return alerts.valid_events(feed)
+    valid, _ = alerts.ingest_events(Tables(spark, data_dir).alert_events, run_folder(spark, "event_ingest"))
+    return valid
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,16 @@ def test_unreachable_receiver_gives_network_errors(spark, small_dir, tmp_path):
     receipts = jobs.alert_delivery(spark, small_dir, url="http://127.0.0.1:9/hook", state=str(tmp_path / "d"))
     assert receipts.count() == jobs.alert_json(spark, small_dir).count()
     assert receipts.where("outcome != 'network_error'").count() == 0
+
+
+def test_single_parse_ingest_splits_every_body(spark, odd_dir):
+    from carelake.session import run_folder
+    from carelake.sources import alerts
+
+    feed = Tables(spark, odd_dir).alert_events
+    valid, quarantine = alerts.ingest_events(feed, run_folder(spark, "ingest_test"))
+    want_valid, want_quarantine = alerts.valid_events(feed), alerts.invalid_bodies(feed)
+    assert quarantine.count() > 0
+    assert valid.count() + quarantine.count() == feed.count()
+    for got, want in ((valid, want_valid), (quarantine, want_quarantine)):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
