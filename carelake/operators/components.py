@@ -4,7 +4,7 @@ Records sharing a value form a group (a hyper-edge); no pairs are
 materialized, so a value shared by a third of all records costs one row per
 record, not one per pair.  Labels start as the record's own key and each
 round takes the smallest label over every group a record belongs to, until
-no label changes.  Each round's labels are checkpointed to the shared
+no label changes.  The memberships and each round's labels are checkpointed to the shared
 checkpoint folder, which keeps the plan short and survives executor loss.
 """
 
@@ -23,8 +23,9 @@ def min_label_components(members: DataFrame, nodes: DataFrame, max_rounds: int =
     group); ``nodes`` has column ``node``.  Returns ``node, label``.
     """
     work_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    members = members.select("node", "grp").distinct()
+    # Memberships are derived once and stored, not re-derived from the source every round.
+    members = members.select("node", "grp").distinct().checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         group_min = (
             members.join(labels, "node")
