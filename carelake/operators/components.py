@@ -1,11 +1,13 @@
-"""Connected components of records linked through shared values.
-
-Records sharing a value form a group (a hyper-edge); no pairs are
-materialized, so a value shared by a third of all records costs one row per
-record, not one per pair.  Labels start as the record's own key and each
-round takes the smallest label over every group a record belongs to, until
-no label changes.  The memberships and each round's labels are checkpointed to the shared
-checkpoint folder, which keeps the plan short and survives executor loss.
+"""Connected components of a link table, in few rounds and for links of any shape.
+
+Each round rewires every node to the smallest node near it, first from the
+node's larger neighbours and then from its smaller ones, until every
+component is a star around its smallest node.  The number of rounds grows
+with the logarithm of the longest chain, so there is no limit on rounds.
+
+Both joins of a round read stored tables, so Spark can split the rows of a
+node that holds a large share of all links, and a lost executor costs only
+its own tasks.
 """
 
 from __future__ import annotations
@@ -13,35 +15,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.session import work_dir
+from carelake.store import keep
 
 
-def min_label_components(members: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (the smallest node key reachable) of every node.
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, label`` for every node of ``links`` (two columns of one type); the label is the smallest node reachable.
 
-    ``members`` has columns ``node`` and ``grp`` (one row per node in a
-    group); ``nodes`` has column ``node``.  Returns ``node, label``.
+    Links may repeat, point either way or join a node to itself; rows with a
+    NULL end are ignored.  A value shared by many nodes can be a node of its
+    own, so that it costs one link per member; make it sort after the others.
     """
-    work_dir(nodes.sparkSession)
-    # Memberships are derived once and stored, not re-derived from the source every round.
-    members = members.select("node", "grp").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        group_min = (
-            members.join(labels, "node")
-            .groupBy("grp").agg(F.min("label").alias("glabel"))
-        )
-        proposed = members.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("cand"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-                    (F.col("cand") < F.col("label")).alias("_moved"))
-            .checkpoint()
+    left, right = (F.col(f"`{c}`") for c in links.columns)
+    ends = links.select(F.greatest(left, right).alias("hi"), F.least(left, right).alias("lo")).where(
+        left.isNotNull() & right.isNotNull()
+    )
+    edges = keep(ends.distinct(), "links")
+    alone = edges.where("hi = lo").select(F.col("hi").alias("node"))
+    edges, before = edges.where("hi > lo"), None
+    while True:
+        # Larger neighbours move to the smallest neighbour of the node they share.
+        nearest = keep(
+            edges.select(F.col("lo").alias("node"), F.col("lo").alias("near"))
+            .union(edges.select("hi", "lo")).groupBy("node").agg(F.min("near").alias("least")), "links"
         )
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
+        edges = edges.join(nearest, edges.lo == nearest.node).select("hi", F.col("least").alias("lo")).distinct()
+        edges = keep(edges, "links")
+        # Then each node's smaller neighbours move to the smallest of them.
+        nearest = keep(edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("least")), "links")
+        moved = edges.join(nearest, edges.hi == nearest.node).where("lo > least").select(F.col("lo"), "least")
+        edges = keep(nearest.union(moved).toDF("hi", "lo").distinct(), "links")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError("components did not converge")
-    return labels
+        before = state
+    labels = edges.toDF("node", "label")
+    roots = labels.select("label").distinct().select(F.col("label").alias("node"), "label")
+    found = labels.union(roots)
+    return found.union(alone.join(found, "node", "left_anti").select("node", F.col("node").alias("label")))

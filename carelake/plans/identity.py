@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.components import min_label_components
+from carelake.operators.components import connected_components
 from carelake.operators.versions import current_patients
+from carelake.store import keep
 
 IDENTITY_COLUMNS = ("SSN", "DRIVERS", "PASSPORT")
 
@@ -17,15 +18,17 @@ def identity_groups(patients: DataFrame, columns: tuple[str, ...] = IDENTITY_COL
     Two records link when they hold the same non-empty document number in
     the same column (trimmed, ignoring case); linking is transitive.
     """
-    people = current_patients(patients)
-    members = None
+    people = current_patients(patients).select("Id", *columns)
+    links = None
     for c in columns:
         v = F.lower(F.trim(F.col(c)))
-        m = people.where(v.isNotNull() & (v != "")).select(
-            F.col("Id").alias("node"), F.concat(F.lit(c + ":"), v).alias("grp")
-        )
-        members = m if members is None else members.unionByName(m)
-    nodes = people.select(F.col("Id").alias("node"))
-    labels = min_label_components(members, nodes)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("Id"), F.col("label").alias("group_id"), "group_size")
+        # A document number is a node of its own; "~" sorts it after every record Id.
+        m = people.where(v.isNotNull() & (v != "")).select("Id", F.concat(F.lit(f"~{c}:"), v).alias("number"))
+        links = m if links is None else links.unionByName(m)
+    found = keep(connected_components(links), "identity")
+    labels = (
+        people.select("Id").join(found.withColumnRenamed("node", "Id"), "Id", "left")
+        .select("Id", F.coalesce("label", "Id").alias("group_id"))
+    )
+    sizes = keep(labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "identity")
+    return labels.join(sizes, "group_id").select("Id", "group_id", "group_size")

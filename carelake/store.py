@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.session import work_dir
+from carelake.session import run_folder, work_dir
 
 DEFAULT_DATABASE = "carelake"
 
@@ -49,3 +49,13 @@ def publish(spark: SparkSession, df: DataFrame, name: str, database: str = DEFAU
 def write_version(spark: SparkSession, df: DataFrame, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Publish ``df`` and return the stored table."""
     return spark.table(publish(spark, df, name, database))
+
+
+def keep(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared work folder and read it back.
+
+    Cuts the lineage, and survives the loss of any executor.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
