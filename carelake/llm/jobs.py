@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import simhash
+from carelake.llm import packing, quality, simhash, token_planes
+from carelake.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """The content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text()
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, size=2048)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids in compressed planes and describe each document as read back."""
+    path = run_folder(spark, "token-planes")
+    token_planes.write_token_planes(_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
+    found = token_planes.read_token_planes(spark, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition figures of each document and whether it is kept."""
+    return quality.repetition(_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest document it is linked to, directly or through others."""
     found = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=3, distance=3)
