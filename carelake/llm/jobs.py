@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import packing, quality, simhash, token_planes
+from carelake.llm import decontaminate, packing, quality, simhash, token_planes
 from carelake.session import run_folder
 
 
@@ -47,3 +47,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=3, distance=3)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, verbatim or reworded."""
+    return decontaminate.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.text_arrays import per_text, slices, utf8, words
+from carelake.llm.text_arrays import BASE, per_text, powers, range_hashes, slices, utf8, words
 
 WINDOW = 5
 #: Largest share of a text's characters in n-grams (by words) that occurred earlier in it.
@@ -25,28 +25,9 @@ REPEATED_NGRAMS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 REPEATED_LINES = 0.20
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-BASE = 0x9E3779B97F4A7C15  # odd, so that it can be inverted modulo 2**64
-BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
-
-
-def _range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range, from one running sum over all bytes."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTES[data] * _powers(BASE, len(data)), out=total[1:])
-    back = _powers(pow(BASE, -1, 1 << 64), len(data) + 1)
-    h = (total[end] - total[start]) * back[start] + (end - start).astype(np.uint64)
-    h ^= h >> np.uint64(29)
-    h *= np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(32))
-
-
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places whose key occurs more than once, in order, and whether each has an earlier one."""
     slot = (keys >> np.uint64(43)).astype(np.int64)
@@ -87,7 +68,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     filled = np.searchsorted(w.start, line_end) > np.searchsorted(w.start, line_start)
     line_start, line_end = line_start[filled], line_end[filled]
 
-    hashes = _range_hashes(data, np.concatenate([w.start, line_start]), np.concatenate([w.end, line_end]))
+    hashes = range_hashes(data, np.concatenate([w.start, line_start]), np.concatenate([w.end, line_end]))
     word_hash, line_hash = hashes[: len(w.start)], hashes[len(w.start) :]
     line_text = np.searchsorted(offsets, line_start, "right") - 1
     places, later = _repeats((line_hash + apart[line_text]) * np.uint64(BASE))
@@ -102,7 +83,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
 
     rank = np.arange(len(w.start)) - w.first[of_text]
     candidates, n_repeat = np.arange(len(w.start)), np.zeros(len(texts), np.int64)
-    length_factor = _powers(BASE, max(REPEATED_NGRAMS) + 1)
+    length_factor = powers(BASE, max(REPEATED_NGRAMS) + 1)
     for n, limit in REPEATED_NGRAMS.items():
         candidates = candidates[rank[candidates] + n <= n_words[of_text[candidates]]]
         rolled = apart[of_text[candidates]].copy()

@@ -11,6 +11,9 @@ import pyarrow as pa
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 IS_SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
+BASE = 0x9E3779B97F4A7C15  # odd, so that it can be inverted modulo 2**64
+BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts on end, and the offsets of each; a NULL counts as empty."""
@@ -40,8 +43,9 @@ class Words:
     first: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    inside = ~IS_SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = IS_SPACE) -> Words:
+    """``parting`` says of each byte whether it parts words."""
+    inside = ~parting[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     opens, closes = inside.copy(), inside.copy()
@@ -54,3 +58,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> Words:
 def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set within each pair of neighbouring offsets."""
     return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[offsets])
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte range, from one running sum over all bytes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTES[data] * powers(BASE, len(data)), out=total[1:])
+    back = powers(pow(BASE, -1, 1 << 64), len(data) + 1)
+    h = (total[end] - total[start]) * back[start] + (end - start).astype(np.uint64)
+    h ^= h >> np.uint64(29)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    return h ^ (h >> np.uint64(32))

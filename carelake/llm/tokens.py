@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import re
+import string
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,11 @@ from tokenizers import Tokenizer
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Where this finds nothing, every space is such a place.
 IRREGULAR = re.compile(r"[ \n][ \n]|[^\S \n]")
+#: Behind letters, these are tokens of their own.
+MARKS = string.punctuation.replace("'", "")
+#: Byte-level models read bytes as letters: those that Latin-1 can't show as the letters from 256 on.
+HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN) if b != ord(" ")}
 #: Words remembered by a worker, about 250 MB, and the longest word worth remembering.
 REMEMBERED, LONGEST = 1_200_000, 64
 
@@ -30,32 +37,62 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"\0": b""}
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        #: What the space before a word becomes in the model's input; nothing if the tokenizer drops it.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words as they stand in a text: after a space, or first if marked with a line feed."""
-        inputs = [w[1:] if w[:1] == "\n" else f" {w}" for w in words]
-        found = self.tokenizer.encode(inputs, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, self.dtype).tobytes()
-        cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(words) + 1)) * self.dtype.itemsize
-        cuts = cuts.tolist()
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+    def _learn(self, words: set[str]) -> None:
+        """Encode words as they stand in a text: after a space, after a line feed, or first if marked with a null."""
+        ends = {}
+        for w in words:
+            if not w.isalpha():
+                core = w.rstrip(MARKS)
+                if core != w and core[-1:].isalpha():
+                    ends[w] = core, f"\0{w[len(core):]}"
+                elif w[:1] == "\n" and w != "\n":
+                    ends[w] = "\0\n", f"\0{w[1:]}"
+        if ends:
+            self._learn(set().union(*ends.values()) - self.known.keys())
+            self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in ends.items())
+            words = words - ends.keys()
+        # Letters alone are one unit to the model, which is far faster to ask directly.
+        plain = [w for w in words if (c := w[w[:1] == "\0" :]).isalpha() and (c.isascii() or self._steady(c))]
+        if plain:
+            text = " ".join(plain).replace("\0", "")
+            text = self.normalizer.normalize_str(text) if self.normalizer else text
+            if not text.isascii():
+                text = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ahead = ["" if w[0] == "\0" else self.space for w in plain]
+            found = [self.model.tokenize(a + u) for a, u in zip(ahead, text.split(" "))]
+            self._remember(plain, [t.id for tokens in found for t in tokens], np.cumsum([0, *map(len, found)]))
+            words = words.difference(plain)
+        if others := list(words):
+            inputs = [w[1:] if w[:1] == "\0" else w if w == "\n" else f" {w}" for w in others]
+            found = self.tokenizer.encode(inputs, is_pretokenized=True, add_special_tokens=False)
+            self._remember(others, found.ids, np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(others) + 1)))
+
+    def _steady(self, word: str) -> bool:
+        """Whether normalizing leaves a word of letters one."""
+        return not self.normalizer or self.normalizer.normalize_str(word).isalpha()
+
+    def _remember(self, words: list[str], ids: list[int], cuts: np.ndarray) -> None:
+        data = np.array(ids, self.dtype).tobytes()
+        cuts = (cuts * self.dtype.itemsize).tolist()
+        self.known.update(zip(words, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and then ``end_id``, as little-endian bytes of ``dtype``."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known = {"\0": b""}
         split = []
         for text in texts:
-            text = text or ""
-            first, *rest = CUT.split(text) if IRREGULAR.search(text) else text.split(" ")
-            split.append([f"\n{first}", *rest])
-        # The line feed marks a text's first word, which has no space before it.
-        new = set().union(*split) - self.known.keys()
-        if new:
-            self._learn(list(new))
+            text = f"\0{text or ''}"
+            split.append(CUT.split(text) if IRREGULAR.search(text) else text.replace("\n", " \n").split(" "))
+        if new := set().union(*split) - self.known.keys():
+            self._learn(new)
         end = np.array([end_id], self.dtype).tobytes()
-        out = [b"".join([*map(self.known.__getitem__, words), end]) for words in split]
+        out = [b"".join(itemgetter(*words, "\0")(self.known)) + end for words in split]
         for w in [w for w in new if len(w) > LONGEST]:
             del self.known[w]
         return out
