@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontaminate, packing, quality, simhash, token_planes
+from carelake.llm import decontaminate, packing, pii, quality, simhash, token_planes
+from carelake.llm.stages import pseudonym_key, tokenizer_file
 from carelake.session import run_folder
 
 
@@ -16,14 +14,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
-    """The content of a tokenizer file in the folder that TOKENIZER_DIR names."""
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text()
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = packing.pack(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1, size=2048)
+    pieces = packing.pack(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1, size=2048)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -32,7 +25,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids in compressed planes and describe each document as read back."""
     path = run_folder(spark, "token-planes")
-    token_planes.write_token_planes(_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
+    token_planes.write_token_planes(_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     found = token_planes.read_token_planes(spark, path)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -52,3 +45,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmark item that a document holds, verbatim or reworded."""
     return decontaminate.benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with pseudonyms for personal data, and where those are."""
+    return pii.pseudonymize(_table(spark, data_dir, "documents"), pseudonym_key(spark))
