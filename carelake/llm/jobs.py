@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontaminate, packing, pii, quality, simhash, token_planes
+from carelake.llm import decontaminate, html_text, packing, pii, quality, simhash, token_planes
 from carelake.llm.stages import pseudonym_key, tokenizer_file
 from carelake.session import run_folder
 
@@ -50,3 +50,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms for personal data, and where those are."""
     return pii.pseudonymize(_table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = html_text.main_text(_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
