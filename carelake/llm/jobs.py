@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontaminate, html_text, packing, pii, quality, simhash, token_planes
+from carelake.llm import decontaminate, html_text, packing, pii, quality, simhash, token_planes, warc
 from carelake.llm.stages import pseudonym_key, tokenizer_file
 from carelake.session import run_folder
 
@@ -56,3 +56,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     found = html_text.main_text(_table(spark, data_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and describe each page's record as read back."""
+    path = run_folder(spark, "warc")
+    warc.write_archives(_table(spark, data_dir, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False).where("gap is null")
+    page, first = (F.substring_index(c, ":", -1).cast("long") for c in ("record_id", "refers_to"))
+    return records.select(
+        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", first.alias("refers_to")
+    )
