@@ -24,10 +24,10 @@ from carelake.llm.text_arrays import IS_SPACE, range_hashes, slices, utf8, words
 from carelake.store import keep
 
 WIDTH, STRIDE = 32, 16
-DIMENSIONS = 96
-#: Terms in a larger share of documents carry no weight.
-COMMON = 0.1
-NEAR = 0.33
+DIMENSIONS = 64
+#: Terms in a larger share of documents carry no weight, but for the ``RAREST`` of each item, however often it was copied.
+COMMON, RAREST = 0.02, 5
+NEAR = 0.5
 #: Share of an item's words found in order: enough alone, and enough with half of the last sentence.
 VERBATIM, REWORDED = 0.8, 0.6
 #: Items compared in one pass over the corpus; more take more passes.
@@ -127,7 +127,7 @@ def _passages(terms: np.ndarray, at: np.ndarray, space: np.ndarray, stride: int)
     return starts[some] * stride, vectors[some] / norms[some, None]
 
 
-def _latent_space(reduced: DataFrame, dtype: str, n_terms: int) -> np.ndarray:
+def _latent_space(reduced: DataFrame, dtype: str, n_terms: int, items: list[np.ndarray]) -> np.ndarray:
     """The weight of each term in each latent dimension, from all passages of the corpus.
 
     One pass sums ``A' A R`` over the passages' TF-IDF matrix ``A`` for a random
@@ -148,7 +148,10 @@ def _latent_space(reduced: DataFrame, dtype: str, n_terms: int) -> np.ndarray:
     for r in reduced.mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         df[r.term] = r.n
     share = df[:-1] / max(1, df[-1])
-    idf = np.where((share > 0) & (share <= max(COMMON, 2 / max(1, df[-1]))), -np.log(np.maximum(share, 1e-12)) + 1, 0)
+    weighty = share <= COMMON
+    for item in items:
+        weighty[np.unique(item)[np.argsort(share[np.unique(item)], kind="stable")[:RAREST]]] = True
+    idf = np.where((share > 0) & weighty, 1 - np.log(np.maximum(share, 1e-12)), 0)
     directions = np.random.default_rng(11).standard_normal((n_terms, DIMENSIONS)).astype(np.float32)
     mixed = (directions * idf[:, None]).astype(np.float32)
 
@@ -174,8 +177,9 @@ def _latent_space(reduced: DataFrame, dtype: str, n_terms: int) -> np.ndarray:
     for r in sums.collect():
         image[r.term] = r.v
     basis, scale, _ = np.linalg.svd(image, full_matrices=False)
-    basis = basis[:, scale > 1e-9 * max(scale[0], 1e-300)] if n_terms else basis
-    return (basis * idf[:, None]).astype(np.float32)
+    some = scale > 1e-9 * scale[0]
+    # ``scale`` is near the squares of the singular values: this gives each dimension a like spread.
+    return (basis[:, some] * idf[:, None] / np.sqrt(scale[some])).astype(np.float32)
 
 
 def _in_order(masks: dict[int, int], length: int, found: list[int]) -> int:
@@ -205,7 +209,7 @@ def _find(docs: DataFrame, items: list[tuple], key: str, text: str) -> DataFrame
     answers = [terms.numbers(last[a:b]).tolist() for a, b in zip(cut, cut[1:])]
     dtype = "<u4" if len(terms.hashes) > 1 << 16 else "<u2"
     reduced = keep(_reduced(docs, terms, key, text), "decontaminate")
-    space = _latent_space(reduced, dtype, len(terms.hashes))
+    space = _latent_space(reduced, dtype, len(terms.hashes), rows)
 
     # Passages of the items: the last one ends with the item.
     owner, inside, vectors = [], [], []
