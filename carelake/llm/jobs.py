@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontaminate, html_text, packing, pii, quality, simhash, token_planes, warc
+from carelake.llm import decontaminate, html_text, packing, pii, quality, secret_scan, simhash, token_planes, warc
 from carelake.llm.stages import pseudonym_key, tokenizer_file
 from carelake.session import run_folder
 
@@ -67,3 +67,20 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         page.alias("page_id"), "payload_bytes", "payload_digest", "record_type", first.alias("refers_to")
     )
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, as ``kind:start:end``."""
+    docs = _table(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.train(secret_scan.samples(docs)))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("base", "random"))).alias("spans"),
+    )
