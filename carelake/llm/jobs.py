@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontaminate, html_text, packing, pii, quality, secret_scan, simhash, token_planes, warc
+from carelake.llm import decontaminate, html_text, packing, pii, quality, secret_scan, simhash, suffix_dedup, token_planes, warc
 from carelake.llm.stages import pseudonym_key, tokenizer_file
 from carelake.session import run_folder
 
@@ -84,3 +84,9 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("base", "random"))).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated string of 400 bytes goes."""
+    found = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
