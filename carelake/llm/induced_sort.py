@@ -130,14 +130,19 @@ def suffix_array(text: np.ndarray, limit: int = 1 << 24) -> np.ndarray:
     return _induce(text, small, seeds, letters, limit)
 
 
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """For each suffix in order, the letters it shares with the one before it, counted up to ``most``."""
-    padded = np.append(text, np.full(most, -1))
+def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
+    """For each start in ``order``, the bytes that ``data`` shares there with the one before it, up to ``most``."""
+    padded = np.concatenate([data.astype(np.uint8), np.zeros(most + 8, np.uint8)])
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     out = np.zeros(len(order), np.int64)
     where = np.arange(1, len(order))
-    for k in range(most):
+    for k in range(0, most, 8):
         if not len(where):
             break
-        where = where[padded[order[where] + k] == padded[order[where - 1] + k]]
-        out[where] = k + 1
-    return out
+        apart = eights[order[where] + k] ^ eights[order[where - 1] + k]
+        lowest = apart & (~apart + np.uint64(1))
+        out[where] = k + np.where(apart == 0, 8, np.log2(np.maximum(lowest, 1)).astype(np.int64) // 8)
+        where = where[apart == 0]
+    room = len(data) - order
+    room[1:] = np.minimum(room[1:], room[:-1])
+    return np.minimum(np.minimum(out, most), room)

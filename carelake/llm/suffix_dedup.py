@@ -22,7 +22,8 @@ from carelake.llm.induced_sort import common_prefixes, suffix_array
 from carelake.llm.text_arrays import range_hashes, slices, utf8
 from carelake.store import keep
 
-PIECE = 24
+#: A mark is the hash of a piece of this share of a passage. Shorter pieces give fewer stretches but more chance agreements.
+PIECE = 1 / 4
 #: Bytes of stretches sorted together; a single mark with more is still one shard.
 SHARD = 4 << 20
 ROW = ["key", "copy"]
@@ -30,12 +31,13 @@ ROW = ["key", "copy"]
 
 def _marks(data: np.ndarray, length: int) -> np.ndarray:
     """For each place where a passage begins, that of its piece with the smallest hash; of equals the first."""
-    places = np.arange(len(data) - PIECE + 1)
-    hashes = range_hashes(data, places, places + PIECE)
+    piece = int(length * PIECE)
+    places = np.arange(len(data) - piece + 1)
+    hashes = range_hashes(data, places, places + piece)
     bits = np.uint64(int(len(data)).bit_length())
     ranked = (hashes >> bits << bits) | places.astype(np.uint64)
     # Smallest of every run of ``width``: from the running minima of blocks, forwards and backwards.
-    width = length - PIECE + 1
+    width = length - piece + 1
     blocks = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     blocks[: len(ranked)] = ranked
     blocks = blocks.reshape(-1, width)
@@ -63,7 +65,7 @@ def _stretches(docs: DataFrame, kind: str, length: int) -> DataFrame:
                     continue
                 last = np.append(np.flatnonzero(new)[1:], len(mark))[np.searchsorted(np.flatnonzero(new), start)] - 1
                 end = np.minimum(last + length, offsets[doc[start] + 1])
-                hashes = range_hashes(data, np.concatenate([mark[start], start]), np.concatenate([mark[start] + PIECE, end]))
+                hashes = range_hashes(data, np.concatenate([mark[start], start]), np.concatenate([mark[start] + int(length * PIECE), end]))
                 n, owner = len(start), pa.array(doc[start])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -85,12 +87,13 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         texts = [h[2] for h in held]
         begin = np.cumsum([0, *[len(t) + 1 for t in texts]])
         # Letters are bytes plus 2; 1 ends each stretch and 0 the shard.
-        text = np.append(np.frombuffer(b"\n".join([*texts, b""]), np.uint8).astype(np.int16) + 2, 0)
+        data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+        text = np.append(data.astype(np.int16) + 2, 0)
         text[begin[1:] - 1] = 1
         order = suffix_array(text)
         whole = np.searchsorted(begin, order, "right")
         order = order[order + length < begin[np.minimum(whole, len(begin) - 1)]]
-        equal = common_prefixes(text, order, length) >= length
+        equal = common_prefixes(data, order, length) >= length
         starts = np.sort(order[equal | np.append(equal[1:], False)]) if len(order) else order
         cut = np.flatnonzero(np.append(True, np.diff(starts) > length))[: len(starts)]
         first, last = starts[cut], starts[np.append(cut[1:], len(starts)) - 1] if len(starts) else starts
@@ -126,12 +129,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
 
     found = keep(_stretches(rows, kind, length), "repeats")
     groups = keep(
-        found.groupBy("mark", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "copy", "start", "size")).alias("one")), "repeats"
-    )
+        found.groupBy("mark", "content").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in (*ROW, "start", "size")]), "repeats"
+    )  # with any one of the places where the stretch is
     mixed = keep(groups.groupBy("mark").count().where("count > 1").select("mark"), "repeats")
     unclear = keep(
-        groups.join(mixed, "mark").groupBy(F.col("one.key").alias("of_key"), F.col("one.copy").alias("of_copy"))
-        .agg(F.collect_list(F.struct("mark", "content", "one.start", "one.size")).alias("parts")), "repeats"
+        groups.join(mixed, "mark").groupBy(F.col("key").alias("of_key"), F.col("copy").alias("of_copy"))
+        .agg(F.collect_list(F.struct("mark", "content", "start", "size")).alias("parts")), "repeats"
     )
     part = F.col("part")
     passages = (
@@ -140,7 +143,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     )
     sorted_passages = passages.repartition("mark").sortWithinPartitions("mark", "content")
     partly = sorted_passages.mapInArrow(lambda b: _repeats(b, length), "mark long, content long, low int, high int")
-    wholly = groups.where("n > 1").select("mark", "content", F.lit(0).alias("low"), F.col("one.size").alias("high"))
+    wholly = groups.where("n > 1").select("mark", "content", F.lit(0).alias("low"), F.col("size").alias("high"))
     ranges = keep(partly.union(wholly), "repeats")
     gone = keep(
         found.join(ranges, ["mark", "content"])
