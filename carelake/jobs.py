@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from carelake import store
 from carelake.operators import integrity, merge
-from carelake.plans import alerting, briefing_writer, cohorts, delivery, identity, ingest, operations, risk_model
-from carelake.session import local_path, run_folder
+from carelake.plans import alerting, briefing_writer, cohorts, delivery, identity, ingest, operations, risk_model, views
+from carelake.session import run_folder
 from carelake.sources import alerts, landing
 from carelake.sources.tables import ALL_INPUT_TABLES, Tables
 from carelake.streaming import alert_feed, encounter_feed
@@ -145,7 +145,7 @@ def cross_source_series(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelake.operators.versions import current_encounters
     from carelake.operators.integrity import kept_rows
     sources = {
-        "encounters": current_encounters(t.encounters),
+        "encounters": current_encounters(t.encounters, "START"),
         "conditions": kept_rows(t.conditions, t.encounters),
         "medications": kept_rows(t.medications, t.encounters),
     }
@@ -284,9 +284,9 @@ def type_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Typed rows of one table's landing files; rejected lines go to a quarantine table."""
+    """Typed rows of one table's landing files; rejected lines become the table ``carelake.rejected_<table>``."""
     lines = Tables(spark, data_dir).csv_landing
-    landing.rejected(lines, table).write.parquet(run_folder(spark, f"rejected_{table}"))
+    store.publish(spark, landing.rejected(lines, table), f"rejected_{table}")
     return landing.load(lines, table)
 
 
@@ -336,12 +336,14 @@ def pk_check_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _purge(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Every row with ``kept``; kept rows become the cleaned table, purged rows go to quarantine."""
+    """Every row with ``kept``; they also become the tables ``carelake.cleaned_<table>`` and ``carelake.purged_<table>``."""
     t = Tables(spark, data_dir)
     split = integrity.purge_split(getattr(t, table), t.encounters)
     folder = run_folder(spark, f"purge_{table}")
     split.write.partitionBy("kept").parquet(folder)
     stored = spark.read.parquet(folder)
+    for name, kept in (("cleaned", True), ("purged", False)):
+        store.publish(spark, stored.where(F.col("kept").cast("boolean") == kept).drop("kept"), f"{name}_{table}")
     return stored.select(*getattr(t, table).columns, F.col("kept").cast("boolean").alias("kept"))
 
 
@@ -483,7 +485,7 @@ def streaming_delivery(spark: SparkSession, data_dir: str, url: str | None = Non
     job's folder, which a collector picks up.
     """
     folder = _state(spark, "delivery_stream", state)
-    target = url or f"file://{local_path(folder)}/outbox"
+    target = url or f"{folder}/outbox"
     routes = Tables(spark, data_dir).care_routes
     alert_feed.stream_deliveries(table_stream(spark, _table_path(data_dir, "alert_events"), max_files), routes,
                                  target, f"{folder}/receipts", f"{folder}/checkpoint")
@@ -537,35 +539,22 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission risk score of every inpatient stay, from a model learned on past stays."""
     t = Tables(spark, data_dir)
     scores, _, _ = risk_model.readmission_risk(
-        readmissions(spark, data_dir), risk_stratification(spark, data_dir), t.patients, t.conditions
+        readmissions(spark, data_dir), t.patients, t.conditions
     )
     return scores
 
 
 # ------------------------------------------------------------ views and delivery
 
-# The analyses published as SQL views, queryable by name.
-VIEW_NAMES = ("readmissions", "risk_stratification", "high_risk_alerts")
-
-
 def register_views(spark: SparkSession, data_dir: str, as_of: str | None = REPORT_CLOCK) -> DataFrame:
     """Create or replace the three analysis views over the stored tables; one row per view with its row count.
 
     With ``as_of=None`` the alert view reads the clock each time it is queried.
     """
-    plans = {
-        "readmissions": readmissions(spark, data_dir),
-        "risk_stratification": risk_stratification(spark, data_dir),
-        "high_risk_alerts": high_risk_alerts(spark, data_dir, as_of=as_of),
-    }
-    for name in VIEW_NAMES:
-        plans[name].createOrReplaceTempView(name)
-    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(name).alias("view_name"), "rows") for name in VIEW_NAMES]
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    names = ("patients", "encounters", "conditions")
+    views.register(spark, {name: f"parquet.`{_table_path(data_dir, name)}`" for name in names}, as_of)
+    counts = [f"SELECT '{name}' AS view_name, count(*) AS rows FROM {name}" for name in views.VIEWS]
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 def webhook_sink(spark: SparkSession, data_dir: str, url: str | None = None, state: str | None = None) -> DataFrame:
@@ -578,7 +567,7 @@ def webhook_sink(spark: SparkSession, data_dir: str, url: str | None = None, sta
     folder = _state(spark, "webhook", state)
     bodies = alert_json(spark, data_dir)
     bodies.write.parquet(f"{folder}/bodies")
-    target = url or f"file://{local_path(folder)}/outbox"
+    target = url or f"{folder}/outbox"
     return delivery.deliver(spark.read.parquet(f"{folder}/bodies"), target, f"{folder}/receipts")
 
 

@@ -26,7 +26,9 @@ def with_parent_flag(child: DataFrame, ref: str, parent: DataFrame, flag: str, k
     child row appears exactly once whatever the parent's repeats.
     """
     keys = key_set(parent, key).distinct().withColumn("_hit", F.lit(True))
-    joined = child.join(keys, norm_key(ref) == keys["_pk"], "left")
+    # NULL references match nothing; a value of their own each spreads them over all tasks.
+    apart = F.concat(F.lit("NULL "), F.xxhash64(*child.columns))
+    joined = child.join(keys, F.coalesce(norm_key(ref), apart) == keys["_pk"], "left")
     return joined.select(*[child[c] for c in child.columns], F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))
 
 
@@ -97,13 +99,13 @@ def key_match_counts(df: DataFrame, ref: str, parent: DataFrame, key: str = "Id"
 
     One row of counts: ``exact`` (equals a key as written), ``folded`` (equal
     only after lower-casing and removing trailing spaces), ``unmatched`` and
-    ``nulls``.  Both key sets are distinct before joining, so each child row
-    is counted once.
+    ``nulls``.  Rows are counted per value before joining, so a value held by
+    many rows is one row there.
     """
     exact = parent.select(F.col(key).alias("_ex")).where(F.col("_ex").isNotNull()).distinct()
     folded = key_set(parent, key, "_fo").distinct()
     j = (
-        df.select(F.col(ref).alias("_r"))
+        df.groupBy(F.col(ref).alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
         .join(exact, F.col("_r") == exact["_ex"], "left")
         .join(folded, norm_key("_r") == folded["_fo"], "left")
     )
@@ -113,8 +115,8 @@ def key_match_counts(df: DataFrame, ref: str, parent: DataFrame, key: str = "Id"
         .when(F.col("_fo").isNotNull(), "folded")
         .otherwise("unmatched")
     )
-    counts = j.select(kind.alias("_kind")).agg(
-        *[F.count(F.when(F.col("_kind") == k, 1)).alias(k) for k in ("exact", "folded", "unmatched", "nulls")]
+    counts = j.select(kind.alias("_kind"), "_n").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_kind") == k, F.col("_n"))), F.lit(0)).alias(k) for k in ("exact", "folded", "unmatched", "nulls")]
     )
     return counts
 

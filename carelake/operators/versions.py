@@ -32,11 +32,18 @@ def pick_one(df: DataFrame, key: Column, prefer: list[Column], key_name: str = "
     return best.select(key_name, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def current_encounters(encounters: DataFrame) -> DataFrame:
+def _narrow(df: DataFrame, columns: tuple[str, ...], needed: set[str]) -> DataFrame:
+    """``df`` with the asked and needed columns only, in its own order; all of them if none is asked for."""
+    return df.select(*[c for c in df.columns if c in needed or c in columns]) if columns else df
+
+
+def current_encounters(encounters: DataFrame, *columns: str) -> DataFrame:
     """One encounter per normalized Id: latest STOP, then highest TOTAL_CLAIM_COST, then latest START.
 
-    ``Id`` and ``PATIENT`` are returned normalized.
+    ``Id`` and ``PATIENT`` are returned normalized.  Name the ``columns`` that
+    the caller uses: the others are then neither read nor shuffled.
     """
+    encounters = _narrow(encounters, columns, {"Id", "PATIENT", "STOP", "TOTAL_CLAIM_COST", "START"})
     picked = pick_one(
         encounters,
         norm_key("Id"),
@@ -45,10 +52,11 @@ def current_encounters(encounters: DataFrame) -> DataFrame:
     return picked.withColumn("Id", F.col("_key")).withColumn("PATIENT", norm_key("PATIENT")).drop("_key")
 
 
-def current_patients(patients: DataFrame) -> DataFrame:
+def current_patients(patients: DataFrame, *columns: str) -> DataFrame:
     """One patient per normalized Id: greatest INCOME, then greatest ADDRESS (NULL lowest).
 
-    ``Id`` is returned normalized.
+    ``Id`` is returned normalized.  ``columns`` as for encounters.
     """
+    patients = _narrow(patients, columns, {"Id", "INCOME", "ADDRESS"})
     picked = pick_one(patients, norm_key("Id"), [F.col("INCOME"), F.col("ADDRESS")])
     return picked.withColumn("Id", F.col("_key")).drop("_key")

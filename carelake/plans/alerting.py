@@ -21,8 +21,6 @@ from carelake.sources.alerts import LEAF_NAMES, nest_event, to_wire
 SYSTOLIC_LIMIT = 135
 DIASTOLIC_LIMIT = 85
 UNROUTED = "unrouted"
-# Routing tables up to this many rows are broadcast.
-ROUTES_BROADCAST_ROWS = 10_000
 
 
 def vitals_status(systolic: Column, diastolic: Column, sys_limit: int = SYSTOLIC_LIMIT, dia_limit: int = DIASTOLIC_LIMIT) -> Column:
@@ -93,8 +91,6 @@ def care_briefings(triaged: DataFrame) -> DataFrame:
 def route(briefings: DataFrame, routes: DataFrame) -> DataFrame:
     """Each briefing once per channel its reason is routed to; 'unrouted' when none."""
     r = routes.select(F.col("alert_reason").alias("_reason"), "channel", "priority")
-    if r.count() <= ROUTES_BROADCAST_ROWS:
-        r = F.broadcast(r)
     j = briefings.join(r, briefings["alert_reason"] == r["_reason"], "left")
     return j.select(
         "event_offset", "alert_reason",
@@ -111,8 +107,6 @@ def dx_description_check(events: DataFrame, dx_codes: DataFrame) -> DataFrame:
         F.col("description").alias("lookup_description"),
         "code_system",
     )
-    if lookup.count() <= ROUTES_BROADCAST_ROWS:
-        lookup = F.broadcast(lookup)
     j = events.join(lookup, F.trim(events["primary_dx_code"]) == lookup["_code"], "left")
     same = F.lower(F.trim(F.col("primary_dx_description"))) == F.lower(F.trim(F.col("lookup_description")))
     status = (
@@ -143,7 +137,7 @@ def alert_payloads(alerts: DataFrame, patients: DataFrame, latest: DataFrame, vi
     patient and ``vitals`` the latest reading per encounter.  Each join is
     one-to-one on a key, so no patient is repeated.
     """
-    zips = current_patients(patients).select(F.col("Id").alias("_pid"), F.col("ZIP").alias("zip_code"))
+    zips = current_patients(patients, "ZIP").select(F.col("Id").alias("_pid"), F.col("ZIP").alias("zip_code"))
     enc = latest.select(
         F.col("patient_id").alias("_pid"), F.col("encounter_id").alias("_eid"), "ENCOUNTERCLASS", "REASONCODE",
         "REASONDESCRIPTION",

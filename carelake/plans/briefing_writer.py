@@ -13,6 +13,7 @@ says which one wrote the row.  Every triaged event gets exactly one row.
 
 from __future__ import annotations
 
+import http.client
 import json
 import urllib.error
 import urllib.request
@@ -73,8 +74,10 @@ def chat_writer(url: str, model: str, api_key: str | None = None, timeout: float
             headers["Authorization"] = f"Bearer {api_key}"
         req = urllib.request.Request(url, data=body, headers=headers, method="POST")
         with urllib.request.urlopen(req, timeout=timeout) as resp:
-            reply = json.loads(resp.read().decode("utf-8"))
-        return reply["choices"][0]["message"]["content"]
+            choice = json.loads(resp.read().decode("utf-8"))["choices"][0]
+        if choice.get("finish_reason") == "length":
+            raise ValueError("the reply was cut off")
+        return choice["message"]["content"]
     return write
 
 
@@ -90,7 +93,7 @@ def _asker(writer: Writer, system: str) -> Callable[[Iterator[pd.DataFrame]], It
             for key, prompt in zip(pdf["prompt_key"], pdf["prompt"]):
                 try:
                     rows.append((key, writer(system, prompt), None))
-                except (urllib.error.URLError, OSError, ValueError, KeyError, IndexError, TypeError) as e:
+                except (http.client.HTTPException, OSError, ValueError, KeyError, IndexError, TypeError) as e:
                     rows.append((key, None, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=["prompt_key", "reply", "model_error"])
     return ask

@@ -52,7 +52,7 @@ def readmissions(encounters: DataFrame, days: int = 30, encounter_class_name: st
     A last stay or a stay without discharge is 'no'.  Equal start times are
     ordered by encounter Id.
     """
-    stays = current_encounters(encounters).where(encounter_class("ENCOUNTERCLASS") == encounter_class_name)
+    stays = current_encounters(encounters, "ENCOUNTERCLASS").where(encounter_class("ENCOUNTERCLASS") == encounter_class_name)
     stays = stays.select("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS")
     nxt = with_next(stays, ["PATIENT"], ["START", "Id"], ["START", "ENCOUNTERCLASS"], bucket=F.to_date("START"))
     flag = F.when(day_diff("STOP", "next_START") <= days, F.lit("yes")).otherwise(F.lit("no"))
@@ -89,7 +89,7 @@ def risk_stratification(conditions: DataFrame, encounters: DataFrame, terms: dic
 def patient_age(patients: DataFrame, as_of: str | None = None) -> DataFrame:
     """One row per patient: full name, age in year numbers and death status at ``as_of``."""
     now = clock(as_of)
-    p = current_patients(patients)
+    p = current_patients(patients, "PREFIX", "FIRST", "LAST", "BIRTHDATE", "DEATHDATE")
     return p.select(
         "Id",
         full_name().alias("full_name"),
@@ -125,7 +125,7 @@ def high_risk_alerts(
     if count not in ("pairs", "encounters"):
         raise ValueError("count must be 'pairs' or 'encounters'")
     now = clock(as_of)
-    people = current_patients(patients).select(
+    people = current_patients(patients, "FIRST", "LAST", "BIRTHDATE").select(
         F.col("Id").alias("_pid"), "FIRST", "LAST", "BIRTHDATE"
     )
     code = F.rtrim(F.col("CODE"))
@@ -141,7 +141,7 @@ def high_risk_alerts(
     )
     cutoff = F.timestamp_add("DAY", F.lit(-days), now)
     visits = (
-        current_encounters(encounters)
+        current_encounters(encounters, "START")
         .where((F.col("START") >= cutoff) & F.col("PATIENT").isNotNull())
         .groupBy(F.col("PATIENT").alias("_pid"))
         .agg(F.count(F.lit(1)).alias("_visits"))
@@ -185,12 +185,12 @@ NO_CONDITIONS_SEGMENT = "No Recorded Conditions"
 def readmission_by_risk_segment(readmitted: DataFrame, risk: DataFrame) -> DataFrame:
     """Readmission share of inpatient stays per comorbidity segment of the patient."""
     seg = risk.select(F.col("PatientId").alias("_pid"), F.col("Clinical_Risk_Segment").alias("_seg"))
-    j = readmitted.join(seg, readmitted["PatientId"] == seg["_pid"], "left")
-    segment = F.coalesce(F.col("_seg"), F.lit(NO_CONDITIONS_SEGMENT))
     yes = F.col("Is_30_Day_Readmission") == "yes"
-    g = j.groupBy(segment.alias("segment")).agg(
-        F.count(F.lit(1)).alias("stays"), F.count(F.when(yes, 1)).alias("readmitted")
-    )
+    # One row per patient before the join, however many stays one patient has.
+    per_patient = readmitted.groupBy("PatientId").agg(F.count(F.lit(1)).alias("_stays"), F.count(F.when(yes, 1)).alias("_yes"))
+    j = per_patient.join(seg, per_patient["PatientId"] == seg["_pid"], "left")
+    segment = F.coalesce(F.col("_seg"), F.lit(NO_CONDITIONS_SEGMENT))
+    g = j.groupBy(segment.alias("segment")).agg(F.sum("_stays").alias("stays"), F.sum("_yes").alias("readmitted"))
     return g.select("segment", "stays", "readmitted", round4(F.col("readmitted") / F.col("stays")).alias("rate"))
 
 

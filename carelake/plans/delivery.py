@@ -10,9 +10,7 @@ written once and read back, so later actions never re-send.
 from __future__ import annotations
 
 import hashlib
-import json
-import os
-import uuid
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -70,36 +68,13 @@ def http_transport(url: str, data: bytes, headers: dict, timeout: float) -> tupl
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.reason or "", resp.read().decode("utf-8", "replace")
     except urllib.error.HTTPError as e:
-        body = e.read().decode("utf-8", "replace") if e.fp is not None else None
+        try:
+            body = e.read().decode("utf-8", "replace") if e.fp is not None else None
+        except (OSError, http.client.HTTPException):  # the error page was cut off; the status still counts
+            body = None
         return e.code, str(e.reason), body
-    except (urllib.error.URLError, OSError) as e:
-        return None, str(getattr(e, "reason", e)), None
-
-
-def outbox_transport(url: str, data: bytes, headers: dict, timeout: float) -> tuple[int | None, str, str | None]:
-    """Drop ``data`` into the folder named by a ``file:`` URL as ``<idempotency key>.json``.
-
-    A receiver that collects from a shared folder instead of over HTTP; the
-    file is written under a temporary name and renamed, so a collector never
-    sees half a body, and a repeat of the same body lands on the same name.
-    """
-    folder = url[len("file://"):] if url.startswith("file://") else url[len("file:"):]
-    os.makedirs(folder, exist_ok=True)
-    name = headers.get("Idempotency-Key") or hashlib.sha256(data).hexdigest()
-    final = os.path.join(folder, f"{name}.json")
-    try:
-        tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, final)
-    except OSError as e:
-        return None, str(e), None
-    return 201, "Created", json.dumps({"stored": name})
-
-
-def transport_for(url: str) -> Transport:
-    """HTTP(S) URLs are posted to; ``file:`` URLs name an outbox folder."""
-    return outbox_transport if url.startswith("file:") else http_transport
+    except (OSError, http.client.HTTPException) as e:
+        return None, str(getattr(e, "reason", None) or e or type(e).__name__), None
 
 
 def _sender(url: str, transport: Transport, timeout: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -133,13 +108,35 @@ def deliver(
 ) -> DataFrame:
     """POST every ``body`` to ``url`` and store one receipt per attempt at ``receipts_path``.
 
+    A ``url`` that isn't HTTP names an outbox folder, where bodies are left for a collector.
     ``concurrency`` caps the number of tasks posting at once; ``mode`` is the
     write mode of the receipts ('overwrite' when a replayed batch rewrites
     its own receipts).  Returns the stored receipts.
     """
     src = bodies.select("body")
+    if not transport and not url.lower().startswith(("http://", "https://")):
+        return _leave_in_outbox(src, url, receipts_path, mode)
     if concurrency:
         src = src.repartition(concurrency)
-    receipts = src.mapInPandas(_sender(url, transport or transport_for(url), timeout), RECEIPT_SCHEMA)
+    receipts = src.mapInPandas(_sender(url, transport or http_transport, timeout), RECEIPT_SCHEMA)
     receipts.write.mode(mode).parquet(receipts_path)
     return bodies.sparkSession.read.parquet(receipts_path)
+
+
+def _leave_in_outbox(bodies: DataFrame, folder: str, receipts_path: str, mode: str) -> DataFrame:
+    """Store ``bodies`` under ``folder`` for a collector, and a receipt for each once they are there.
+
+    Spark writes them, so the folder can be on any file system that all
+    executors share.  Each receipts path has its own part of the outbox, which a
+    replay overwrites.
+    """
+    spark, key = bodies.sparkSession, F.sha2("body", 256)
+    place = f"{folder.rstrip('/')}/{hashlib.sha256(receipts_path.encode()).hexdigest()[:16]}"
+    bodies.select(key.alias("event_key"), "body").write.mode(mode).json(place)
+    stored = spark.read.schema("event_key string, body string").json(place)
+    receipts = stored.select(
+        "event_key", F.lit(201).alias("status_code"), F.lit("Created").alias("reason"),
+        F.to_json(F.struct(F.col("event_key").alias("stored"))).alias("response_body"),
+    )
+    receipts.write.mode(mode).parquet(receipts_path)
+    return spark.read.parquet(receipts_path)

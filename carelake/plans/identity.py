@@ -18,7 +18,7 @@ def identity_groups(patients: DataFrame, columns: tuple[str, ...] = IDENTITY_COL
     Two records link when they hold the same non-empty document number in
     the same column (trimmed, ignoring case); linking is transitive.
     """
-    people = current_patients(patients).select("Id", *columns)
+    people = current_patients(patients, *columns).select("Id", *columns)
     links = None
     for c in columns:
         v = F.lower(F.trim(F.col(c)))

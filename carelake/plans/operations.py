@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from carelake.functions import day_diff, encounter_class, minute_diff, month_start, round4
 from carelake.operators.versions import current_encounters
 
-# Calendars below this many days are broadcast to the joins that use them.
-CALENDAR_BROADCAST_DAYS = 200_000
-
 
 def length_of_stay(encounters: DataFrame) -> DataFrame:
     """Length of each current encounter in midnights crossed and in whole minutes."""
-    cur = current_encounters(encounters)
+    cur = current_encounters(encounters, "ENCOUNTERCLASS")
     closed = F.col("STOP").isNotNull() & (F.col("STOP") >= F.col("START"))
     return cur.select(
         F.col("Id").alias("encounter_id"),
@@ -48,7 +45,7 @@ def patient_volume(encounters: DataFrame, approximate: bool = False, rsd: float
     estimate (``patients_approx``) whose aggregation buffer has a fixed size
     per group, for very large record sets.
     """
-    cur = current_encounters(encounters)
+    cur = current_encounters(encounters, "ENCOUNTERCLASS")
     keys = [month_start("START").alias("period"), encounter_class("ENCOUNTERCLASS").alias("encounter_class")]
     if approximate:
         return cur.groupBy(*keys).agg(
@@ -73,7 +70,7 @@ def los_trend(los_rows: DataFrame) -> DataFrame:
 
 
 def los_with_start(encounters: DataFrame) -> DataFrame:
-    cur = current_encounters(encounters)
+    cur = current_encounters(encounters, "ENCOUNTERCLASS")
     closed = F.col("STOP").isNotNull() & (F.col("STOP") >= F.col("START"))
     return cur.select(
         "START",
@@ -84,38 +81,39 @@ def los_with_start(encounters: DataFrame) -> DataFrame:
 
 def closed_inpatient_stays(encounters: DataFrame) -> DataFrame:
     """Current inpatient encounters with an end at or after the start: admit and discharge dates."""
-    cur = current_encounters(encounters)
+    cur = current_encounters(encounters, "ENCOUNTERCLASS")
     ok = (encounter_class("ENCOUNTERCLASS") == "inpatient") & F.col("STOP").isNotNull() & (
         F.col("STOP") >= F.col("START")
     )
     return cur.where(ok).select(F.to_date("START").alias("admit"), F.to_date("STOP").alias("discharge"))
 
 
-def occupied_dates(stays: DataFrame) -> DataFrame:
-    """One row per stay and occupied date, admission date up to (not including) discharge."""
+def occupancy(stays: DataFrame) -> DataFrame:
+    """``date, census``: stays present on each date, from admission up to (not including) discharge, with no gaps.
+
+    Only arrivals and departures are counted, one row a date, and a running
+    total gives the census, so a long stay costs no more than a short one.
+    """
     nights = stays.where(F.col("discharge") > F.col("admit"))
-    return nights.select(
-        F.explode(F.sequence("admit", F.date_sub("discharge", 1))).alias("date")
-    )
+    change = F.explode(F.array(
+        F.struct(F.col("admit").alias("date"), F.lit(1).alias("by")), F.struct(F.col("discharge").alias("date"), F.lit(-1).alias("by"))
+    )).alias("c")
+    changes = nights.select(change).groupBy("c.date").agg(F.sum("c.by").alias("by"))
+    span = nights.agg(F.min("admit").alias("lo"), F.max(F.date_sub("discharge", 1)).alias("hi"))
+    days = span.where("lo is not null").select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    # One row for each calendar day: few enough for one running total.
+    running = F.sum(F.coalesce("by", F.lit(0))).over(Window.orderBy("date"))
+    return days.join(changes, "date", "left").select("date", running.alias("census"))
 
 
 def daily_census(encounters: DataFrame) -> DataFrame:
     """Inpatients present, admitted and discharged on each date, with no gaps in dates."""
     stays = closed_inpatient_stays(encounters)
-    occupied = occupied_dates(stays).groupBy("date").agg(F.count(F.lit(1)).alias("census"))
     admits = stays.groupBy(F.col("admit").alias("date")).agg(F.count(F.lit(1)).alias("admissions"))
     discharges = stays.groupBy(F.col("discharge").alias("date")).agg(F.count(F.lit(1)).alias("discharges"))
-    span = occupied.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    out = (
-        days.join(occupied, "date", "left")
-        .join(admits, "date", "left")
-        .join(discharges, "date", "left")
-    )
+    out = occupancy(stays).join(admits, "date", "left").join(discharges, "date", "left")
     return out.select(
-        "date",
-        F.coalesce("census", F.lit(0)).alias("census"),
-        F.coalesce("admissions", F.lit(0)).alias("admissions"),
+        "date", "census", F.coalesce("admissions", F.lit(0)).alias("admissions"),
         F.coalesce("discharges", F.lit(0)).alias("discharges"),
     )
 
@@ -123,9 +121,7 @@ def daily_census(encounters: DataFrame) -> DataFrame:
 def seasonal_capacity(encounters: DataFrame, spike_ratio: float = 1.1) -> DataFrame:
     """Monthly inpatient bed-days, average census, seasonal index and spike flag."""
     stays = closed_inpatient_stays(encounters)
-    bed = occupied_dates(stays).groupBy(F.trunc("date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("bed_days")
-    )
+    bed = occupancy(stays).groupBy(F.trunc("date", "month").alias("month")).agg(F.sum("census").alias("bed_days"))
     span = bed.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     m = months.join(bed, "month", "left").select("month", F.coalesce("bed_days", F.lit(0)).alias("bed_days"))
@@ -183,8 +179,7 @@ def encounters_with_calendar(encounters: DataFrame, cal: DataFrame | None = None
     The calendar attributes are pure functions of the date, so they are
     computed on the row itself: no join, no shuffle, and no encounter can be
     dropped or repeated.  A calendar table may be given to attach extra
-    attributes; it is joined by date, broadcast when its row count is below
-    ``CALENDAR_BROADCAST_DAYS``.
+    attributes; it is joined by date.
     """
     base = encounters.select(
         "Id", "PATIENT", encounter_class("ENCOUNTERCLASS").alias("class"), F.to_date("START").alias("date")
@@ -195,10 +190,7 @@ def encounters_with_calendar(encounters: DataFrame, cal: DataFrame | None = None
     extra = [c for c in cal.columns if c not in out.columns]
     if not extra:
         return out
-    side = cal.select("date", *extra)
-    if side.count() <= CALENDAR_BROADCAST_DAYS:
-        side = F.broadcast(side)
-    return out.join(side, "date", "left")
+    return out.join(cal.select("date", *extra), "date", "left")
 
 
 def month_axis(spark: SparkSession, first: str, last: str) -> DataFrame:

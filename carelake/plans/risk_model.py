@@ -3,7 +3,7 @@
 Each stay of the readmission analysis becomes one feature row: length of
 stay, the patient's number of earlier stays and of earlier stays followed
 by a readmission, age at admission, sex, the
-diagnosis flags of the risk stratification and the patient's number of
+diagnosis flags and the number of
 recorded conditions.  The label is the 30-day readmission flag.
 
 The split is by time.  A cutoff is drawn at a quantile of the admission
@@ -24,12 +24,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import day_diff, norm_key
 from carelake.operators.sequence import with_count_before
 from carelake.operators.versions import current_patients
+from carelake.plans.cohorts import RISK_TERMS
 from carelake.session import work_dir
 
 FEATURES = [
@@ -38,7 +39,28 @@ FEATURES = [
 ]
 
 
-def stay_features(readmitted: DataFrame, risk: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
+def conditions_known(stays: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Per patient and admission day: condition rows started by that day, and whether each risk term was among them.
+
+    Conditions are summed per patient and day first, so that one patient's
+    running total has a row a day at most.
+    """
+    text = F.lower("DESCRIPTION")
+    terms = {name: F.count(F.when(text.contains(term), 1)) for name, term in RISK_TERMS.items()}
+    daily = conditions.groupBy(norm_key("PATIENT").alias("PatientId"), F.col("START").alias("_day")).agg(
+        F.count(F.lit(1)).alias("condition_rows"), *[n.alias(name) for name, n in terms.items()]
+    )
+    columns = ["condition_rows", *terms]
+    days = stays.select("PatientId", F.to_date("AdmissionDate").alias("_day"), *[F.lit(0).alias(c) for c in columns]).distinct()
+    total = daily.unionByName(days).groupBy("PatientId", "_day").agg(*[F.sum(c).alias(c) for c in columns])
+    so_far = Window.partitionBy("PatientId").orderBy("_day")
+    return total.select(
+        "PatientId", "_day", F.sum("condition_rows").over(so_far).alias("condition_rows"),
+        *[(F.sum(c).over(so_far) > 0).cast("int").alias(c) for c in terms],
+    )
+
+
+def stay_features(readmitted: DataFrame, patients: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per stay with the model's features and its label ``readmitted`` (0 or 1)."""
     order = ["AdmissionDate", "CurrentEncounterId"]
     stays = with_count_before(readmitted, ["PatientId"], order, F.lit(True), F.to_date("AdmissionDate"), "prior_stays")
@@ -48,16 +70,13 @@ def stay_features(readmitted: DataFrame, risk: DataFrame, patients: DataFrame, c
         stays, ["PatientId"], order, F.col("Is_30_Day_Readmission") == "yes", F.to_date("AdmissionDate"),
         "prior_readmissions",
     )
-    per_patient = current_patients(patients).select(
+    per_patient = current_patients(patients, "BIRTHDATE", "GENDER").select(
         F.col("Id").alias("PatientId"), F.year("BIRTHDATE").alias("birth_year"),
         (F.upper(F.rtrim("GENDER")) == "M").cast("double").alias("is_male"),
     )
-    condition_rows = conditions.groupBy(norm_key("PATIENT").alias("PatientId")).agg(
-        F.count(F.lit(1)).cast("double").alias("condition_rows")
-    )
-    flags = risk.select("PatientId", "Has_Diabetes", "Has_Hypertension", "Has_Asthma")
-    joined = stays.join(per_patient, "PatientId", "left").join(flags, "PatientId", "left").join(
-        condition_rows, "PatientId", "left"
+    known = conditions_known(stays, conditions)
+    joined = stays.withColumn("_day", F.to_date("AdmissionDate")).join(per_patient, "PatientId", "left").join(
+        known, ["PatientId", "_day"], "left"
     )
     los = day_diff("AdmissionDate", "DischargeDate")
     return joined.select(
@@ -83,7 +102,6 @@ def _cutoff(features: DataFrame, quantile: float):
 
 def readmission_risk(
     readmitted: DataFrame,
-    risk: DataFrame,
     patients: DataFrame,
     conditions: DataFrame,
     holdout_quantile: float = 0.8,
@@ -97,7 +115,7 @@ def readmission_risk(
     """
     spark = readmitted.sparkSession
     work_dir(spark)
-    features = stay_features(readmitted, risk, patients, conditions).checkpoint()
+    features = stay_features(readmitted, patients, conditions).checkpoint()
     cut = _cutoff(features, holdout_quantile)
     admitted = F.unix_timestamp(F.col("AdmissionDate").cast("timestamp"))
     discharged = F.unix_timestamp(F.col("DischargeDate").cast("timestamp"))

@@ -124,7 +124,11 @@ def volume_updates(stream: DataFrame, state: str, checkpoint: str) -> None:
         else:
             candidates = incoming
         winners = current_encounters(candidates.drop("period")).withColumn("period", month_start("START"))
-        touched = candidates.select("period").union(winners.select("period")).distinct()
+        touched = candidates.select("period").union(winners.select("period"))
+        # Months touched by an earlier try of this batch are done again: it may have stopped half-way.
+        tried = _stored(spark, f"{state}/touched/batch_id={batch_id}")
+        touched = (touched if tried is None else touched.union(tried)).distinct().checkpoint()
+        touched.write.mode("overwrite").parquet(f"{state}/touched/batch_id={batch_id}")
         if stored is not None:
             # ``touched`` holds at most one row per calendar month, a bound
             # independent of the data volume, so it is broadcast.
@@ -135,12 +139,14 @@ def volume_updates(stream: DataFrame, state: str, checkpoint: str) -> None:
             months = keep.unionByName(winners.select(*keep.columns))
         else:
             months = winners
-        months = months.checkpoint(eager=True)
+        # A marker without Id keeps each touched month's folder in the overwrite, even if its last encounter has left.
+        markers = touched.select(*[F.col("period") if c == "period" else F.lit(None).alias(c) for c in months.columns])
+        months = months.where("Id is not null").unionByName(markers).checkpoint(eager=True)
         (months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(current_path))
         volumes = (
             months.groupBy("period", encounter_class("ENCOUNTERCLASS").alias("encounter_class"))
-            .agg(F.count(F.lit(1)).alias("encounters"), F.count_distinct("PATIENT").alias("patients"))
+            .agg(F.count("Id").alias("encounters"), F.count_distinct("PATIENT").alias("patients"))
         )
         (volumes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(volume_path))
@@ -161,7 +167,9 @@ def stored_volume(spark: SparkSession, state: str) -> DataFrame | None:
     df = _stored(spark, f"{state}/volume")
     if df is None:
         return None
-    return df.select(F.col("period").cast("date").alias("period"), "encounter_class", "encounters", "patients")
+    return df.where("encounters > 0").select(
+        F.col("period").cast("date").alias("period"), "encounter_class", "encounters", "patients"
+    )
 
 
 # ------------------------------------------------------------ upserts
