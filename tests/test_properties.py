@@ -57,9 +57,7 @@ def test_identity_groups_match_union_find(spark, small_dir, odd_dir):
 def test_risk_model_scores_every_stay_and_learns_only_from_the_past(spark, small_dir):
     t = Tables(spark, small_dir)
     stays = jobs.readmissions(spark, small_dir)
-    scores, model, auc = risk_model.readmission_risk(
-        stays, jobs.risk_stratification(spark, small_dir), t.patients, t.conditions
-    )
+    scores, model, auc = risk_model.readmission_risk(stays, t.patients, t.conditions)
     assert scores.count() == stays.count()
     assert scores.select("CurrentEncounterId").distinct().count() == stays.count()
     assert model is not None
@@ -88,9 +86,7 @@ def test_outbox_delivery_round_trips_every_body(spark, small_dir, tmp_path):
     bodies = jobs.alert_json(spark, small_dir)
     assert receipts.count() == bodies.count()
     assert receipts.where("outcome != 'warning' OR status_code != 201").count() == 0
-    outbox = os.path.join(state, "outbox")
-    stored = {name[:-5]: open(os.path.join(outbox, name), encoding="utf-8").read()
-              for name in os.listdir(outbox) if name.endswith(".json")}
+    stored = {r["event_key"]: r["body"] for r in spark.read.json(os.path.join(state, "outbox", "*")).collect()}
     expected = {r["event_key"]: r["body"] for r in bodies.collect()}
     assert stored == expected
     for body in stored.values():
