@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from carelake import store
 from carelake.operators.integrity import kept_rows, orphan_rows, purged_rows, repeat_rows
 from carelake.session import run_folder
-from carelake.sources.tables import ALL_INPUT_TABLES
+from carelake.sources import landing
+from carelake.sources.tables import ALL_INPUT_TABLES, RECORD_TABLES
+from carelake.store import keep
 
 INFO_CHECKS = ("rows_in", "purged", "kept")
 
@@ -99,3 +101,29 @@ def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], database: st
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of CSV export files, subfolders included, into typed tables; one row of counts per table.
+
+    The rows become the tables ``carelake.loaded_<table>``; lines that break a
+    rule are set aside in ``carelake.rejected_lines`` with their file and reason.
+    A file whose header doesn't fit its table is refused whole.
+    """
+    lines = keep(landing.read_exports(spark, folder), "exports")
+    for table in RECORD_TABLES:
+        store.publish(spark, landing.load(lines, table), f"loaded_{table}")
+    store.publish(spark, landing.type_check(lines), "rejected_lines")
+    files = landing.header_check(lines).groupBy("table_name").agg(
+        F.count(F.when(F.col("header_ok"), 1)).alias("files_loaded"), F.count(F.when(~F.col("header_ok"), 1)).alias("files_refused")
+    )
+    loaded = None
+    for table in RECORD_TABLES:
+        rows = spark.table(f"{store.DEFAULT_DATABASE}.loaded_{table}").agg(F.count("*").alias("rows_loaded"))
+        rows = rows.select(F.lit(table).alias("table_name"), "rows_loaded")
+        loaded = rows if loaded is None else loaded.union(rows)
+    rejected = spark.table(f"{store.DEFAULT_DATABASE}.rejected_lines").groupBy("table_name").agg(F.count("*").alias("rows_rejected"))
+    counts = ("files_loaded", "files_refused", "rows_loaded", "rows_rejected")
+    return loaded.join(files, "table_name", "left").join(rejected, "table_name", "left").select(
+        "table_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts]
+    )
