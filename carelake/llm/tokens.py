@@ -20,8 +20,8 @@ MARKS = string.punctuation.replace("'", "")
 #: Byte-level models read bytes as letters: those that Latin-1 can't show as the letters from 256 on.
 HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(HIDDEN) if b != ord(" ")}
-#: Words remembered by a worker, about 250 MB, and the longest word worth remembering.
-REMEMBERED, LONGEST = 1_200_000, 64
+#: Words remembered by a worker, about 100 MB, and the longest word worth remembering.
+REMEMBERED, LONGEST = 400_000, 64
 
 
 class Encoder:
