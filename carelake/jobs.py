@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from carelake import store
 from carelake.operators import integrity, merge
-from carelake.plans import alerting, briefing_writer, cohorts, delivery, identity, ingest, operations, risk_model, views
+from carelake.plans import alerting, briefing_writer, cohorts, delivery, follow_up, identity, ingest, operations, risk_model, views
 from carelake.session import run_folder
 from carelake.sources import alerts, landing
 from carelake.sources.tables import ALL_INPUT_TABLES, Tables
-from carelake.streaming import alert_feed, encounter_feed
+from carelake.streaming import alert_feed, encounter_feed, missed_alerts
 from carelake.streaming.feeds import read_batches, table_stream
 
 # Reporting clock of the records extract (zone-free wall-clock time).
@@ -94,6 +94,44 @@ def recent_encounters(spark: SparkSession, data_dir: str, as_of: str | None = RE
     return cohorts.recent_encounters(Tables(spark, data_dir).encounters, as_of=as_of)
 
 
+# ----------------------------------------------------------------- follow-up
+
+def missed_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discharged inpatients to call: their planned visit never took place."""
+    t = Tables(spark, data_dir)
+    return follow_up.missed_followups(t.discharges, t.encounters, REPORT_CLOCK[:10])
+
+
+def medication_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs continued, stopped and started over each inpatient stay."""
+    t = Tables(spark, data_dir)
+    return follow_up.medication_reconciliation(t.encounters, t.medications)
+
+
+def episode_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of each hospital episode, with readmissions and aftercare."""
+    t = Tables(spark, data_dir)
+    return follow_up.episode_costs(t.encounters, t.medications)
+
+
+def undiagnosed_hypertension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with repeated high readings and no such diagnosis, for a clinician to check."""
+    t = Tables(spark, data_dir)
+    return follow_up.undiagnosed_hypertension(t.vital_signs, t.conditions, t.encounters)
+
+
+def facility_readmission_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organization's readmissions against those expected from its patients."""
+    t = Tables(spark, data_dir)
+    return follow_up.facility_readmission_ratio(t.encounters, t.patients, t.conditions)
+
+
+def research_release(spark: SparkSession, data_dir: str, secret: str = "release-1") -> DataFrame:
+    """De-identified encounters; give each release a ``secret`` of its own and keep it."""
+    t = Tables(spark, data_dir)
+    return follow_up.research_release(t.encounters, t.patients, secret)
+
+
 # ---------------------------------------------------------------- operations
 
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,6 +542,14 @@ def streaming_alerts(spark: SparkSession, data_dir: str, state: str | None = Non
     return encounter_feed.latest_list(spark, f"{folder}/state")
 
 
+def streaming_missed_alerts(spark: SparkSession, data_dir: str, state: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """High-risk alerts that no receiver accepted within an hour, from two streams."""
+    folder = _state(spark, "missed_alerts", state)
+    missed_alerts.follow(*[table_stream(spark, _table_path(data_dir, name), max_files) for name in ("alert_events", "delivery_log")], folder)
+    return missed_alerts.missed(spark, folder)
+
+
 def streaming_utilization(spark: SparkSession, data_dir: str, state: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Per-patient encounter counts over trailing 30-day windows, closed by a 2-day watermark."""

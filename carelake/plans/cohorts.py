@@ -45,15 +45,17 @@ def inpatient_stays(encounters: DataFrame, encounter_class_name: str = "inpatien
     )
 
 
-def readmissions(encounters: DataFrame, days: int = 30, encounter_class_name: str = "inpatient") -> DataFrame:
+def readmissions(
+    encounters: DataFrame, days: int = 30, encounter_class_name: str = "inpatient", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per inpatient stay, flagged 'yes' when the next inpatient admission
     of the same patient starts at most ``days`` midnights after discharge.
 
     A last stay or a stay without discharge is 'no'.  Equal start times are
-    ordered by encounter Id.
+    ordered by encounter Id.  ``carry`` names encounter columns to add.
     """
-    stays = current_encounters(encounters, "ENCOUNTERCLASS").where(encounter_class("ENCOUNTERCLASS") == encounter_class_name)
-    stays = stays.select("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS")
+    stays = current_encounters(encounters, "ENCOUNTERCLASS", *carry).where(encounter_class("ENCOUNTERCLASS") == encounter_class_name)
+    stays = stays.select("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS", *carry)
     nxt = with_next(stays, ["PATIENT"], ["START", "Id"], ["START", "ENCOUNTERCLASS"], bucket=F.to_date("START"))
     flag = F.when(day_diff("STOP", "next_START") <= days, F.lit("yes")).otherwise(F.lit("no"))
     return nxt.select(
@@ -64,6 +66,7 @@ def readmissions(encounters: DataFrame, days: int = 30, encounter_class_name: st
         F.col("next_START").alias("NextAdmissionDate"),
         F.col("next_ENCOUNTERCLASS").alias("NextClass"),
         flag.alias("Is_30_Day_Readmission"),
+        *carry,
     )
 
 
@@ -195,7 +198,12 @@ def readmission_by_risk_segment(readmitted: DataFrame, risk: DataFrame) -> DataF
 
 
 def readmission_chains(readmitted: DataFrame) -> DataFrame:
-    """Chains of consecutive 30-day readmissions per patient.
+    """Chains of consecutive 30-day readmissions per patient."""
+    return chains(readmitted).drop("latest_time")
+
+
+def chains(readmitted: DataFrame) -> DataFrame:
+    """``readmission_chains`` with ``latest_time``, the latest admission or discharge of the chain.
 
     A stay opens a new chain unless the stay before it is flagged 'yes', so
     a stay's chain number is the count of earlier 'no' stays.
@@ -210,7 +218,8 @@ def readmission_chains(readmitted: DataFrame) -> DataFrame:
     )
     stay = F.struct(F.col("AdmissionDate").alias("a"), F.col("CurrentEncounterId").alias("e"))
     g = numbered.groupBy("PatientId", "_chain").agg(
-        F.min(stay).alias("_first"), F.max(stay).alias("_last"), F.count(F.lit(1)).alias("stays")
+        F.min(stay).alias("_first"), F.max(stay).alias("_last"), F.count(F.lit(1)).alias("stays"),
+        F.max(F.greatest("AdmissionDate", "DischargeDate")).alias("latest_time"),
     )
     return g.select(
         "PatientId",
@@ -219,6 +228,7 @@ def readmission_chains(readmitted: DataFrame) -> DataFrame:
         F.col("_last.e").alias("last_encounter_id"),
         F.col("_last.a").alias("last_admission"),
         "stays",
+        "latest_time",
     )
 
 

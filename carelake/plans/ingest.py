@@ -1,11 +1,9 @@
 """Ingest: clean the four record extracts, check keys, publish and report.
 
-Order of work: count the inputs, check primary keys, purge conditions and
-medications whose encounter is NULL or unknown, then check foreign keys on
-what is kept (so a purged row can never fail a key check).  Every check
-runs before anything is published, and the cleaned tables are published
-only when no check fails.  The report is a handful of counts, the only
-thing that reaches the driver.
+Each condition and medication is marked once, with whether its encounter and
+its patient exist, and stored so; the purge, the key checks and the published
+tables all come from that copy.  Every check runs before anything is
+published.  The report is a handful of counts.
 """
 
 from __future__ import annotations
@@ -14,51 +12,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake import store
-from carelake.operators.integrity import kept_rows, orphan_rows, purged_rows, repeat_rows
-from carelake.session import run_folder
+from carelake.functions import norm_key
+from carelake.operators.integrity import orphan_rows, with_parent_flag
 from carelake.sources import landing
 from carelake.sources.tables import ALL_INPUT_TABLES, RECORD_TABLES
 from carelake.store import keep
 
+#: The checks in the order of the report.
+CHECKS = ("rows_in", "pk_repeats", "purged", "kept", "fk_patient", "fk_encounter")
 INFO_CHECKS = ("rows_in", "purged", "kept")
 
 
-def _count(df: DataFrame, check: str, table: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(check).alias("check"), F.lit(table).alias("table_name"), "rows"
-    )
+def _marked(facts: DataFrame, patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The rows with ``_kept`` (the encounter exists) and ``_known`` (so does the patient), stored."""
+    return keep(with_parent_flag(with_parent_flag(facts, "ENCOUNTER", encounters, "_kept"), "PATIENT", patients, "_known"), "ingest")
 
 
-def ingest_report(patients: DataFrame, encounters: DataFrame, conditions: DataFrame, medications: DataFrame) -> DataFrame:
-    """Counts of every ingest check, in check order, with status info / ok / fail."""
-    kept_c = kept_rows(conditions, encounters)
-    kept_m = kept_rows(medications, encounters)
-    parts = [
-        _count(patients, "rows_in", "patients"),
-        _count(encounters, "rows_in", "encounters"),
-        _count(conditions, "rows_in", "conditions"),
-        _count(medications, "rows_in", "medications"),
-        repeat_rows(patients).select(F.lit("pk_repeats").alias("check"), F.lit("patients").alias("table_name"), "rows"),
-        repeat_rows(encounters).select(F.lit("pk_repeats").alias("check"), F.lit("encounters").alias("table_name"), "rows"),
-        _count(purged_rows(conditions, encounters), "purged", "conditions"),
-        _count(purged_rows(medications, encounters), "purged", "medications"),
-        _count(kept_c, "kept", "conditions"),
-        _count(kept_m, "kept", "medications"),
-        _count(orphan_rows(encounters, patients, "PATIENT"), "fk_patient", "encounters"),
-        _count(orphan_rows(kept_c, patients, "PATIENT"), "fk_patient", "conditions"),
-        _count(orphan_rows(kept_m, patients, "PATIENT"), "fk_patient", "medications"),
-        _count(orphan_rows(kept_c, encounters, "ENCOUNTER"), "fk_encounter", "conditions"),
-        _count(orphan_rows(kept_m, encounters, "ENCOUNTER"), "fk_encounter", "medications"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    status = (
-        F.when(F.col("check").isin(*INFO_CHECKS), F.lit("info"))
-        .when(F.col("rows") == 0, F.lit("ok"))
-        .otherwise(F.lit("fail"))
-    )
-    return out.select("check", "table_name", F.col("rows").cast("long").alias("rows"), status.alias("status"))
+def _part(marked: DataFrame, kept: bool) -> DataFrame:
+    return marked.where(F.col("_kept") == kept).drop("_kept", "_known")
+
+
+def _report(patients: DataFrame, encounters: DataFrame, marked: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each check and table, in the order of ``CHECKS`` and of the tables."""
+    counts = []
+    for table, rows in (("patients", patients), ("encounters", encounters)):
+        per_key = rows.groupBy(norm_key("Id").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        repeats = F.sum(F.when(F.col("k").isNull(), F.col("n")).otherwise(F.col("n") - 1))
+        counts.append((table, per_key.agg(F.sum("n").alias("rows_in"), repeats.alias("pk_repeats"))))
+    counts.append(("encounters", orphan_rows(encounters, patients, "PATIENT").agg(F.count(F.lit(1)).alias("fk_patient"))))
+    for table, rows in marked.items():
+        counts.append((table, rows.agg(
+            F.count(F.lit(1)).alias("rows_in"), F.count_if(~F.col("_kept")).alias("purged"), F.count_if("_kept").alias("kept"),
+            F.count_if(F.col("_kept") & F.col("PATIENT").isNotNull() & ~F.col("_known")).alias("fk_patient"),
+            F.lit(0).alias("fk_encounter"),  # the purge leaves none
+        )))
+    out = None
+    for table, row in counts:
+        checks = F.array(*[
+            F.struct(
+                F.lit(CHECKS.index(c) * len(RECORD_TABLES) + list(RECORD_TABLES).index(table)).alias("place"), F.lit(c).alias("check"),
+                F.lit(table).alias("table_name"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("rows"),
+            ) for c in row.columns
+        ])
+        part = row.select(F.inline(checks))
+        out = part if out is None else out.unionByName(part)
+    status = F.when(F.col("check").isin(*INFO_CHECKS), "info").when(F.col("rows") == 0, "ok").otherwise("fail")
+    return keep(out.withColumn("status", status), "ingest").orderBy("place").drop("place")
 
 
 def ingest(
@@ -69,22 +68,19 @@ def ingest(
     medications: DataFrame,
     database: str = store.DEFAULT_DATABASE,
 ) -> DataFrame:
-    """Run every check, quarantine purged rows, publish the cleaned tables when nothing fails.
+    """Run every check, publish purged rows as ``purged_<table>``, and the cleaned tables when nothing fails.
 
-    Returns the stored count report.
+    Returns the stored count report, in check order.
     """
-    folder = run_folder(spark, "ingest")
-    report_path = f"{folder}/report"
-    ingest_report(patients, encounters, conditions, medications).write.parquet(report_path)
-    report = spark.read.parquet(report_path)
-    purged_rows(conditions, encounters).write.parquet(f"{folder}/quarantine/conditions")
-    purged_rows(medications, encounters).write.parquet(f"{folder}/quarantine/medications")
-    failed = report.where(F.col("status") == "fail").limit(1).count() > 0
-    if not failed:
+    marked = {"conditions": _marked(conditions, patients, encounters), "medications": _marked(medications, patients, encounters)}
+    report = _report(patients, encounters, marked)
+    for table, rows in marked.items():
+        store.publish(spark, _part(rows, False), f"purged_{table}", database)
+    if not report.where("status = 'fail'").limit(1).count():
         store.publish(spark, patients, "patients", database)
         store.publish(spark, encounters, "encounters", database)
-        store.publish(spark, kept_rows(conditions, encounters), "conditions", database)
-        store.publish(spark, kept_rows(medications, encounters), "medications", database)
+        for table, rows in marked.items():
+            store.publish(spark, _part(rows, True), table, database)
     return report
 
 

@@ -1,10 +1,10 @@
 """Stored tables: versioned writes published through the catalog.
 
-A table is written to a new version folder under the database's location
-and only then made current (``CREATE TABLE`` or ``ALTER TABLE ... SET
-LOCATION``), so a reader never sees a half-written table under its name and
-a failed run leaves the previous version current.  Earlier version folders
-are left in place for readers still using them; removing them is a
+A table is written to a new version folder under the database's location and
+only then made current by one ``CREATE OR REPLACE VIEW``, whatever its columns
+were before.  So a reader never sees a half-written or missing table under its
+name, and a failed run leaves the previous version current.  Earlier version
+folders are left in place for readers still using them; removing them is a
 retention decision for the operator.
 """
 
@@ -34,15 +34,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, database: str = DEFAU
     version = f"{database_location(spark, database)}/{name}/v-{uuid.uuid4().hex}"
     df.write.parquet(version)
     full = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        current = spark.table(full).schema
-        written = spark.read.parquet(version).schema
-        if current == written:
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
-            spark.catalog.refreshTable(full)
-            return full
-        spark.sql(f"DROP TABLE {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{version}`")
     return full
 
 

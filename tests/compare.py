@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 
 INPUT_TABLES = ("patients", "encounters", "conditions", "medications", "vital_signs", "alert_events",
-                "delivery_log", "csv_landing", "dx_codes", "care_routes")
+                "delivery_log", "csv_landing", "dx_codes", "care_routes", "discharges")
 
 
 def sql_result(data_dir: str, sql: str) -> pd.DataFrame:
