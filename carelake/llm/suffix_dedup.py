@@ -6,7 +6,9 @@ the smallest hash of a short piece within the passage, and a stretch is all
 passages that share the place of theirs.  Stretches that are copies of each
 other are settled by counting.  Different stretches with one mark are sorted by
 their suffixes, shard by shard, and neighbours with a common prefix of
-``length`` bytes are repeats.
+``length`` bytes are repeats.  A mark with too many of them for one shard is
+split by passage instead: equal passages have their mark at the same distance,
+so Spark counts them by that and a hash, over all tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +27,24 @@ from carelake.store import keep
 
 #: A mark is the hash of a piece of this share of a passage. Shorter pieces give fewer stretches but more chance agreements.
 PIECE = 1 / 4
-#: Bytes of stretches sorted together; a single mark with more is still one shard.
+#: Bytes of stretches sorted together, but for the last mark's.
 SHARD = 4 << 20
+#: Bytes of different stretches with one mark above which their passages are counted, not sorted.
+FREQUENT = 1 << 20
 ROW = ["key", "copy"]
 
 
 def _marks(data: np.ndarray, length: int) -> np.ndarray:
     """For each place where a passage begins, that of its piece with the smallest hash; of equals the first."""
     piece = int(length * PIECE)
-    places = np.arange(len(data) - piece + 1)
-    hashes = range_hashes(data, places, places + piece)
+    ranked = np.empty(len(data) - piece + 1, np.uint64)
+    for a in range(0, len(ranked), 1 << 17):  # a part at a time, as hashing takes ten times its memory
+        places = np.arange(min(1 << 17, len(ranked) - a))
+        ranked[a : a + len(places)] = range_hashes(data[a : a + len(places) + piece - 1], places, places + piece)
     bits = np.uint64(int(len(data)).bit_length())
-    ranked = (hashes >> bits << bits) | places.astype(np.uint64)
+    ranked >>= bits
+    ranked <<= bits
+    ranked |= np.arange(len(ranked), dtype=np.uint64)
     # Smallest of every run of ``width``: from the running minima of blocks, forwards and backwards.
     width = length - piece + 1
     blocks = np.full(-(-len(ranked) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -80,7 +89,10 @@ def _stretches(docs: DataFrame, kind: str, length: int) -> DataFrame:
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeated ranges in the stretches of a partition, which come with equal marks together."""
+    """Repeated ranges in the stretches of a partition, which come with equal marks together.
+
+    Stretches with a frequent mark are passed on as they are, in ``passage``.
+    """
     held, size = [], 0
 
     def settle() -> pa.RecordBatch:
@@ -100,11 +112,22 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         owner = np.searchsorted(begin, first, "right") - 1
         rows = [(held[o][0], held[o][1], int(a - begin[o]), int(b - begin[o]) + length) for o, a, b in zip(owner, first, last)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, [pa.int64(), pa.int64(), pa.int32(), pa.int32()])],
-            ["mark", "content", "low", "high"],
+            [
+                *[pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, [pa.int64(), pa.int64(), pa.int32(), pa.int32()])],
+                pa.nulls(len(rows), pa.binary()),
+            ],
+            ["mark", "content", "low", "high", "passage"],
         )
 
     for batch in batches:
+        often = batch.filter(batch.column("frequent"))
+        if len(often):
+            none = pa.nulls(len(often), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [often.column("mark"), often.column("content"), none, none, often.column("passage").cast(pa.binary())],
+                ["mark", "content", "low", "high", "passage"],
+            )
+        batch = batch.filter(pc.invert(batch.column("frequent")))
         for row in zip(*[batch.column(c).to_pylist() for c in ("mark", "content", "passage")]):
             if size > SHARD and row[0] != held[-1][0]:
                 yield settle()
@@ -115,6 +138,48 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield settle()
 
 
+def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each passage of each stretch: where it begins, how far on its mark is, and its hash."""
+
+    def places(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Stretch and place in it of each string of ``width`` bytes."""
+        n = sizes - width + 1
+        return np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+
+    piece = int(length * PIECE)
+    for whole in batches:
+        for i in range(0, len(whole), 500):
+            batch = whole.slice(i, 500)
+            texts = batch.column("passage").to_pylist()
+            data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array([len(t) for t in texts])
+            begin = np.cumsum(sizes) - sizes
+            owner, low = places(sizes, piece)
+            at = begin[owner] + low
+            is_mark = range_hashes(data, at, at + piece).view(np.int64) == batch.column("mark").to_numpy()[owner]
+            mark = low[is_mark][np.unique(owner[is_mark], return_index=True)[1]]
+            owner, low = places(sizes, length)
+            at = begin[owner] + low
+            of = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("mark").take(of), batch.column("content").take(of), pa.array(low.astype(np.int32)),
+                    pa.array((mark[owner] - low).astype(np.int32)), pa.array(range_hashes(data, at, at + length).view(np.int64)),
+                ],
+                ["mark", "content", "low", "distance", "hash"],
+            )
+
+
+def _counted(stretches: DataFrame, length: int) -> DataFrame:
+    """``mark, content, low, high``: the repeated range of each stretch that has one.
+
+    Passages of one stretch all hold its mark, so they overlap and those that are repeated cover one range.
+    """
+    passages = stretches.mapInArrow(lambda b: _passages(b, length), "mark long, content long, low int, distance int, hash long")
+    same = ["mark", "distance", "hash"]
+    repeated = keep(passages.groupBy(*same).count().where("count > 1").select(*same), "repeats")
+    return passages.join(repeated, same).groupBy("mark", "content").agg(F.min("low").alias("low"), (F.max("low") + length).alias("high"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_bytes, n_removed, n_spans, kept`` of each row.
 
@@ -131,18 +196,25 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     groups = keep(
         found.groupBy("mark", "content").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in (*ROW, "start", "size")]), "repeats"
     )  # with any one of the places where the stretch is
-    mixed = keep(groups.groupBy("mark").count().where("count > 1").select("mark"), "repeats")
+    mixed = keep(
+        groups.groupBy("mark").agg(F.count("*").alias("n"), (F.sum("size") > FREQUENT).alias("frequent")).where("n > 1").drop("n"), "repeats"
+    )
     unclear = keep(
         groups.join(mixed, "mark").groupBy(F.col("key").alias("of_key"), F.col("copy").alias("of_copy"))
-        .agg(F.collect_list(F.struct("mark", "content", "start", "size")).alias("parts")), "repeats"
+        .agg(F.collect_list(F.struct("mark", "content", "start", "size", "frequent")).alias("parts")), "repeats"
     )
     part = F.col("part")
     passages = (
         rows.dropDuplicates(["key", "copy"]).join(unclear, same).select(F.encode("text", "UTF-8").alias("data"), F.explode("parts").alias("part"))
-        .select("part.mark", "part.content", F.substring(F.col("data"), part["start"] + 1, part["size"]).alias("passage"))
+        .select("part.mark", "part.content", "part.frequent", F.substring(F.col("data"), part["start"] + 1, part["size"]).alias("passage"))
+    )
+    sorted_passages = passages.repartition("mark", F.when(F.col("frequent"), F.col("content"))).sortWithinPartitions("mark", "content")
+    settled = keep(
+        sorted_passages.mapInArrow(lambda b: _repeats(b, length), "mark long, content long, low int, high int, passage binary"), "repeats"
     )
-    sorted_passages = passages.repartition("mark").sortWithinPartitions("mark", "content")
-    partly = sorted_passages.mapInArrow(lambda b: _repeats(b, length), "mark long, content long, low int, high int")
+    partly = settled.where("passage is null").drop("passage")
+    if not mixed.where("frequent").isEmpty():
+        partly = partly.union(_counted(settled.where("passage is not null"), length))
     wholly = groups.where("n > 1").select("mark", "content", F.lit(0).alias("low"), F.col("size").alias("high"))
     ranges = keep(partly.union(wholly), "repeats")
     gone = keep(

@@ -7,6 +7,9 @@ from collections import Counter
 
 import numpy as np
 
+import pytest
+
+from carelake.llm import suffix_dedup
 from carelake.llm.induced_sort import common_prefixes, suffix_array
 from carelake.llm.suffix_dedup import remove_repeats
 
@@ -38,7 +41,9 @@ def plain(texts: list[str | None], length: int) -> list[tuple]:
     return out
 
 
-def test_repeats_equal_a_plain_search(spark):
+@pytest.mark.parametrize("frequent", [suffix_dedup.FREQUENT, 1000, 0])
+def test_repeats_equal_a_plain_search(spark, monkeypatch, frequent):
+    monkeypatch.setattr(suffix_dedup, "FREQUENT", frequent)
     rng = random.Random(3)
     make = lambda n: "".join(rng.choices(["a", "b ", "é", "\n", "the ", "x"], k=n))
     shared = [make(rng.randint(20, 120)) for _ in range(12)]
@@ -51,3 +56,16 @@ def test_repeats_equal_a_plain_search(spark):
     twice = remove_repeats(spark.createDataFrame([(1, "w" + make(90)[:80])] * 2 + [(None, "é" * 40)], "doc_id long, text string"), length=64)
     assert sorted((r.doc_id or 0, r.n_spans) for r in twice.collect()) == [(0, 1), (1, 1), (1, 1)]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_passage_in_very_many_texts_is_not_sorted_in_one_task(spark, monkeypatch):
+    rng = random.Random(5)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = make(420)
+    # Each text has its own sign beside the passage; some begin with the same two bytes, and some end with the same one.
+    texts = [f"{make(400)}{chr(0x4E00 + i)}{shared}{chr(0x4E00 + i)}{make(400)}" for i in range(2000)]
+    stored = []
+    monkeypatch.setattr(suffix_dedup, "keep", lambda df, purpose, keep=suffix_dedup.keep: stored.append(keep(df, purpose)) or stored[-1])
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.n_removed, r.n_spans) for r in got] == [(423, 1)] * 2000
+    assert any("passage" in s.columns and s.where("passage is not null").count() >= 2000 for s in stored)
