@@ -10,7 +10,7 @@ import os
 import secrets
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import decontaminate, packing, pii, quality, simhash
@@ -30,35 +30,33 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return os.environ[name].encode() if name else secrets.token_bytes(32)
 
 
-def _split(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows whose ``doc_id`` is in ``ids`` (``left_semi``) or isn't (``left_anti``); NULL counts as an id."""
-    return docs.join(ids.select(F.col("doc_id").alias("_of")), F.col("doc_id").eqNullSafe(F.col("_of")), how)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own in ``_row``, stored so that it stays; ``doc_id`` may be NULL or repeated."""
+    return keep(docs.withColumn("_row", F.monotonically_increasing_id()), "stages")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; those that share a ``doc_id`` go together."""
-    rejected = keep(quality.repetition(docs).where("not kept").select("doc_id"), "stages")
-    return _split(docs, rejected, "left_anti")
+    """Documents that pass the quality rules."""
+    rows = _numbered(docs)
+    rejected = keep(quality.repetition(rows, key="_row").where("not kept").select("_row"), "stages")
+    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near duplicates, once; of rows without an id, one of each text."""
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"), shingle=3, distance=3)
-    others = keep(groups.where("doc_id <> component_id").select("doc_id").distinct(), "stages")
-    left = _split(docs, others, "left_anti")
-    repeated = keep(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"), "stages")
-    unnamed = docs.where("doc_id is null").limit(1).count()
-    if not unnamed and not repeated.limit(1).count():
-        return left
-    nth = F.row_number().over(Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))).orderBy("doc_id"))
-    return left.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+    """One document of each group of near duplicates: that with the smallest ``doc_id``, or any if none has one."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicate_groups(rows, key="_row", shingle=3, distance=3)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(keep(first.select("first._row"), "stages"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
+    rows = _numbered(docs)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = keep(decontaminate.benchmark_matches(docs, benchmark).select("doc_id").distinct(), "stages")
-    return _split(docs, found, "left_anti")
+    found = keep(decontaminate.benchmark_matches(rows, benchmark, key="_row").select("_row").distinct(), "stages")
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def pseudonymized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

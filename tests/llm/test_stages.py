@@ -32,6 +32,18 @@ def test_duplicate_stage_keeps_the_smallest_of_each_group(spark, docs):
     assert set(kept) >= {0, *range(1, 9), 30, 32} and 31 not in kept and 21 not in kept and len(kept) == len(set(kept))
 
 
+def test_rows_without_an_id_or_with_the_same_one_are_judged_alone(spark, tmp_path):
+    item = fresh(70, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    good = [(None, fresh(50)), (None, fresh(51)), (7, fresh(52)), (7, fresh(53))]
+    texts = lambda stage, rows: sorted(r.text for r in stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect())
+    want = sorted(t for _, t in good)
+    assert texts(stages.good_texts, [*good, (None, "too short"), (7, "too short")]) == want
+    assert texts(stages.without_benchmark, [*good, (None, f"{fresh(54)} {item}"), (7, f"{fresh(55)} {item}")]) == want
+    long = fresh(56, 2000)
+    assert texts(stages.one_of_each_group, [*good, (None, f"{long} end"), (9, long), (None, f"{long} End")]) == sorted([*want, long])
+
+
 def test_stages_take_an_empty_table(spark, docs):
     empty = docs.where("false")
     for stage in (stages.good_texts, stages.one_of_each_group, stages.pseudonymized, stages.packed):
