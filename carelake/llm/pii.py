@@ -37,6 +37,8 @@ NUMBER = re.compile(
     r"|(?P<card>\d(?:[ -]?\d){12,18})"
     r")(?!\w)"
 )
+#: Part of a longer row of digits that may be a card: groups of four digits or more, three in the last one.
+CARD_PART = re.compile(r"[2-6]\d{3,}(?:[ -]\d{4,})*(?:[ -]\d{3})?")
 
 
 def permute(x: int, size: int, key: bytes, kind: str) -> int:
@@ -126,7 +128,13 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
             return value
         body = _permute_signs(signs[4:], [_alphabet(c) for c in signs[4:]], key, kind)
         return _spread(f"{signs[:2]}{_account_check(signs[:2], body):02}{body}", value)
-    parts = value.split("-") if "-" in value else value.split(value[2])[::-1]
+    form = "%Y-%m-%d"
+    parts = value.split("-")
+    if len(parts) == 1:
+        first, second, year = value.split(value[2])
+        month_first = int(second) > 12
+        parts = [year, first, second] if month_first else [year, second, first]
+        form = value[2].join(["%m", "%d", "%Y"] if month_first else ["%d", "%m", "%Y"])
     try:
         day = date(*map(int, parts))
     except ValueError:
@@ -134,7 +142,34 @@ def pseudonym(kind: str, value: str, key: bytes) -> str:
     if not FIRST_DAY <= day <= LAST_DAY:
         return value
     day = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, kind))
-    return day.isoformat() if "-" in value else day.strftime(f"%d{value[2]}%m{value[2]}%Y")
+    return day.strftime(form)
+
+
+def _pseudonyms(pattern: re.Pattern, text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """``start, end, kind, pseudonym`` of each value.
+
+    A match that fails its checks may be a value with a neighbour: it is tried
+    again without its last groups, and then from its next group on.
+    """
+    at = failed = 0
+    while m := pattern.search(text, at):
+        start, at, kind, value = m.start(), m.end(), m.lastgroup, m[0]
+        ends = [len(value)]
+        if kind in ("card", "account"):
+            ends += [s.start() for s in re.finditer("[ -]", value)][::-1]
+        for end in ends:
+            part = value[:end]
+            if kind == "card" and (end < len(value) or start < failed) and not (CARD_PART.fullmatch(part) and sum(map(str.isdigit, part)) > 12):
+                continue
+            if kind == "account" and not ACCOUNT.fullmatch(part):
+                continue
+            if (new := pseudonym(kind, part, key)) != part:
+                at = start + end
+                yield start, at, kind, new
+                break
+        else:
+            if len(ends) > 1:
+                failed, at = max(failed, at), start + ends[-1] + 1
 
 
 def _replace(text: str | None, key: bytes) -> tuple[str | None, list[tuple[str, int, int]]]:
@@ -144,10 +179,7 @@ def _replace(text: str | None, key: bytes) -> tuple[str | None, list[tuple[str,
     if text and re.search(r"\d", text):
         patterns += [NUMBER, ACCOUNT]
     for pattern in patterns:
-        for m in pattern.finditer(text):
-            new = pseudonym(m.lastgroup, m[0], key)
-            if new != m[0]:
-                found.append((m.start(), m.end(), m.lastgroup, new))
+        found += _pseudonyms(pattern, text, key)
     if not found:
         return text, []
     out, spans, at, size = [], [], 0, 0

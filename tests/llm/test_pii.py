@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from carelake.llm.pii import _account_check, _luhn, permute, pseudonym, pseudonymize
+from carelake.llm.pii import _account_check, _luhn, _replace, permute, pseudonym, pseudonymize
 
 KEY = b"a key for tests"
 
@@ -32,6 +32,21 @@ def test_values_keep_their_format():
         assert pseudonym(kind, value, KEY) == value
 
 
+def test_values_beside_other_numbers_and_words_are_found():
+    card, account = "4111 1111 1111 1111", f"BE{_account_check('BE', '539007547034'):02} 5390 0754 7034"
+    for text, value in [
+        (f"{card} 12/27", card), (f"{card} 123", card), ("378282246310005 1234", "378282246310005"), (f"no. 7 {card}", card), (f"1234 {card}", card),
+        (f"{account} EUR", account), (f"{account} AND BIC", account), ("on 12/25/2020", "12/25/2020"), ("on 12.25.2020.", "12.25.2020"),
+    ]:
+        new, spans = _replace(text, KEY)
+        at = text.index(value)
+        assert len(spans) == 1 and spans[0][1:] == (at, len(value)), text
+        assert new[:at] == text[:at] and new[at + len(value) :] == text[at + len(value) :] and value not in new
+    assert re.fullmatch(r"[01]\d/[0-3]\d/\d{4}", pseudonym("day", "12/25/2020", KEY))
+    table = "1 2 3 4 5 6 7 8 9 1 2 3 4 5 6 7 8 9 1 2 3"
+    assert _replace(table, KEY) == (table, []) and pseudonym("day", "02/30/2020", KEY) == "02/30/2020"
+
+
 def test_texts_link_and_clean_ones_stay(spark):
     texts = [
         "Write to ann.lee.92@mail2.example.com### or 4111111111111111, +1 (743) 555-3824.",
