@@ -5,7 +5,8 @@ subtrees with equal content.  Every subtree outside an article is hashed, Spark
 counts per host with how many different main passages it appears, and subtrees
 that go with many are deleted.  Copies of one page share their main passage, so
 they never make its text look like a template.  Elements that say by their name
-or class that they aren't text go as well, which covers sites with few pages.
+or class that they aren't text go as well, which covers sites with few pages;
+a class says nothing of an element that holds an article or most of the page.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -70,7 +72,21 @@ class Page:
             self.elements[e][3] = len(self.tags)
         self.article = []  # whether each element is an article or in one
         for name, labels, _, _, parent in self.elements:
-            self.article.append(name in ("article", "main") or "main" in labels or parent >= 0 and self.article[parent])
+            named = name in ("article", "main") or "main" in labels and not labels & ASIDE_LABELS
+            self.article.append(named or parent >= 0 and self.article[parent])
+
+    def _frames(self) -> set[int]:
+        """Elements that hold an article, are one, or have most of the page's text."""
+        ends = [0, *[t[1] for t in self.tags]]
+        starts = [*[t[0] for t in self.tags], len(self.html)]
+        total = [0, *accumulate(len(self.html[a:b].strip()) for a, b in zip(ends, starts))]
+        found = {e for e, x in enumerate(self.elements) if 2 * (total[x[3] + 1] - total[x[2] + 1]) > total[-1]}
+        for e, (name, _, _, _, parent) in enumerate(self.elements):
+            if self.article[e] and (parent < 0 or not self.article[parent]) or name in ("article", "main"):
+                while e >= 0 and e not in found:
+                    found.add(e)
+                    e = self.elements[e][4]
+        return found
 
     def _hash(self, e: int) -> int:
         _, _, first, last, _ = self.elements[e]
@@ -93,9 +109,12 @@ class Page:
 
     def text(self, templates: set[int]) -> str:
         whole = not any(self.article)
+        labelled = {e for e, x in enumerate(self.elements) if x[1] & ASIDE_LABELS and x[0] not in ("html", "body")}
+        if labelled:
+            labelled -= self._frames()
         state = []  # whether each element goes
-        for e, (name, labels, _, _, parent) in enumerate(self.elements):
-            gone = parent >= 0 and state[parent] or name in ASIDE or bool(labels & ASIDE_LABELS)
+        for e, (name, _, _, _, parent) in enumerate(self.elements):
+            gone = parent >= 0 and state[parent] or name in ASIDE or e in labelled
             if not gone and templates and not self.article[e] and name not in ("html", "body"):
                 gone = self._hash(e) in templates
             state.append(gone)

@@ -14,6 +14,15 @@ def test_articles_without_what_surrounds_them():
         assert Page(odd).text(set()) == text
 
 
+def test_labels_of_what_holds_the_text_do_not_count():
+    words = "A story that is longer than all the rest of its page."
+    for html in [
+        f'<html class="header"><body class="no-sidebar"><p>{words}</p></body></html>', f'<div class="content with-sidebar"><p>{words}</p><div class="sidebar">No</div></div>',
+        f'<div class="social"><article class="post comment">{words}</article>{"No " * 90}</div>', f'<div class="main-menu">No</div><div><p>{words}</p></div>',
+    ]:
+        assert Page(html).text(set()) == words
+
+
 def test_templates_of_a_host_go_and_shared_passages_stay(spark):
     def page(i: int, host: str, body: str) -> tuple:
         return i, f"https://{host}/{i}", f"<body><div><p>Welcome to {host}</p></div>{body}<div>Call us</div></body>", "x"
