@@ -2,11 +2,11 @@
 
 What a site repeats on its pages (menus, footers, notices) shows as element
 subtrees with equal content.  Every subtree outside an article is hashed, Spark
-counts per host with how many different main passages it appears, and subtrees
-that go with many are deleted.  Copies of one page share their main passage, so
-they never make its text look like a template.  Elements that say by their name
-or class that they aren't text go as well, which covers sites with few pages;
-a class says nothing of an element that holds an article or most of the page.
+counts per host with how many different main passages it appears, and subtrees that go
+with a large share of them are deleted.  Copies of one page share their main
+passage, so they never make its text look like a template.  Elements that say by
+their name or class that they aren't text go as well, which covers sites with few
+pages; a class says nothing of an element that holds an article or most of the page.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from carelake.store import keep
 
-#: Different main passages with which a subtree must appear to count as template.
-PAGES = 5
+#: Different main passages with which a subtree must appear to count as template, and their share of all on the host.
+PAGES, SHARE = 5, 0.3
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[/!?]?[A-Za-z][^"'>]*+(?:"[^"]*+"[^"'>]*+|'[^']*+'[^"'>]*+)*+>|<[/!?]?[A-Za-z][^>]*+>""", re.S)
 NAME = re.compile(r"</?([A-Za-z][A-Za-z0-9:-]*)")
@@ -151,16 +151,19 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             for k, h, source in zip(*[batch.column(c).to_pylist() for c in ("key", "host", "html")]):
                 page = Page(source)
                 passage = page.main_passage()
-                out += [(k, h, tree, passage) for tree in set(page.subtrees())]
+                out += [(k, h, tree, passage) for tree in {None, *page.subtrees()}]  # None stands for the page
             types = [batch.schema.field("key").type, pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types)], ["key", "host", "subtree", "passage"])
 
     trees = keep(
         rows.select("key", host.alias("host"), "html").mapInArrow(hashes, f"key {kind}, host string, subtree long, passage long"), "html"
     )
+    counts = keep(
+        trees.groupBy("host", "subtree", "passage").count().groupBy("host", "subtree").count().where(F.col("count") >= PAGES), "html"
+    )
+    hosts = counts.where("subtree is null").select("host", F.col("count").alias("all"))
     templates = keep(
-        trees.groupBy("host", "subtree", "passage").count().groupBy("host", "subtree").count()
-        .where(F.col("count") >= PAGES).select("host", "subtree"), "html"
+        counts.where("subtree is not null").join(hosts, "host").where(F.col("count") >= SHARE * F.col("all")).select("host", "subtree"), "html"
     )
     gone = keep(
         trees.join(templates, ["host", "subtree"]).groupBy("key").agg(F.collect_set("subtree").alias("templates"))

@@ -36,3 +36,12 @@ def test_templates_of_a_host_go_and_shared_passages_stay(spark):
     assert got[22] == "Welcome to b.example One story, copied many times over Call us"
     assert (got[40], got[41], got[52]) == ("", "shared", "A shared passage. New 2")
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_what_a_few_pages_of_a_large_host_share_is_text(spark):
+    def page(i: int) -> tuple:
+        heading = "<h2>References</h2>" if i % 5 == 0 else ""
+        return i, "https://a.example/", f"<body><div>Menu</div><p>Story number {i} is long enough to stand out</p>{heading}</body>"
+
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame([page(i) for i in range(40)], "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story number {i} is long enough to stand out" + " References" * (i % 5 == 0) for i in range(40)}
