@@ -24,10 +24,11 @@ from carelake.llm.text_arrays import IS_SPACE, range_hashes, slices, utf8, words
 from carelake.store import keep
 
 WIDTH, STRIDE = 32, 16
-DIMENSIONS = 64
+DIMENSIONS = 96
 #: Terms in a larger share of documents carry no weight, but for the ``RAREST`` of each item, however often it was copied.
-COMMON, RAREST = 0.02, 5
-NEAR = 0.5
+COMMON, RAREST = 0.1, 5
+#: Least cosine of candidates: reworded items are often below 0.5, the more so the larger the benchmark.
+NEAR = 0.33
 #: Share of an item's words found in order: enough alone, and enough with half of the last sentence.
 VERBATIM, REWORDED = 0.8, 0.6
 #: Items compared in one pass over the corpus; more take more passes.
@@ -178,8 +179,7 @@ def _latent_space(reduced: DataFrame, dtype: str, n_terms: int, items: list[np.n
         image[r.term] = r.v
     basis, scale, _ = np.linalg.svd(image, full_matrices=False)
     some = scale > 1e-9 * scale[0]
-    # ``scale`` is near the squares of the singular values: this gives each dimension a like spread.
-    return (basis[:, some] * idf[:, None] / np.sqrt(scale[some])).astype(np.float32)
+    return (basis[:, some] * idf[:, None]).astype(np.float32)
 
 
 def _in_order(masks: dict[int, int], length: int, found: list[int]) -> int:
@@ -221,6 +221,7 @@ def _find(docs: DataFrame, items: list[tuple], key: str, text: str) -> DataFrame
     wanted = np.array(vectors, np.float32).reshape(len(vectors), space.shape[1]).T
     masks, answer_masks = [_masks(r.tolist()) for r in rows], [_masks(a) for a in answers]
     ids = [i for i, _ in items]
+    item_of, place_of, lengths = np.array(owner, np.int64), np.array(inside, np.int64), np.array([len(r) for r in rows])
     key_type, item_type = docs.schema[key].dataType.simpleString(), "long"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,11 +232,17 @@ def _find(docs: DataFrame, items: list[tuple], key: str, text: str) -> DataFrame
                 starts, passages = _passages(found, at, space, STRIDE)
                 for j in range(0, len(starts), 4096):
                     near = passages[j : j + 4096] @ wanted
-                    for p, q in np.argwhere(near >= NEAR).tolist():
-                        i, s = owner[q], int(starts[j + p])
-                        doc = int(np.searchsorted(begin, max(s, 0) + WIDTH - 1, "right")) - 1
-                        length, s = len(rows[i]), s - inside[q]
-                        a, b = np.searchsorted(at, [max(s - STRIDE, begin[doc]), min(s + length + 2 * STRIDE, begin[doc + 1])]).tolist()
+                    p, q = np.nonzero(near >= NEAR)
+                    i, s = item_of[q], starts[j + p]
+                    doc = np.searchsorted(begin, np.maximum(s, 0) + WIDTH - 1, "right") - 1
+                    length, s = lengths[i], s - place_of[q]
+                    a = np.searchsorted(at, np.maximum(s - STRIDE, begin[doc]))
+                    b = np.searchsorted(at, np.minimum(s + length + 2 * STRIDE, begin[doc + 1]))
+                    # Each place once, and only where there are enough words.
+                    enough = np.flatnonzero((b - a) / length >= REWORDED)
+                    place = ((i * len(begin) + doc) * (len(at) + 1) + a) * (int(lengths.max(initial=0)) + 4 * WIDTH) + b - a
+                    enough = enough[np.sort(np.unique(place[enough], return_index=True)[1])]
+                    for p, q, i, doc, length, a, b in np.stack([p, q, i, doc, length, a, b])[:, enough].T.tolist():
                         region = found[a:b].tolist()
                         share = _in_order(masks[i], length, region) / length
                         if share >= REWORDED and share > best.get((doc, i), (0,))[0]:

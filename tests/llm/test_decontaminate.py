@@ -31,6 +31,20 @@ def test_verbatim_and_reworded_items_are_found_and_others_left(spark):
     assert benchmark_matches(table, benchmark.where("false")).count() == 0
 
 
+def test_reworded_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(4)
+    items = [(i, f"{prose(rng, 40)}. {prose(rng, 8)}.") for i in range(2000)]
+    docs = []
+    for i, text in items:  # three in ten words of the question replaced
+        words = text.split()
+        for k in rng.sample(range(40), 12):
+            words[k] = prose(rng, 1)
+        docs.append((i, f"{prose(rng, 60)} {' '.join(words)} {prose(rng, 60)}"))
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    share = found.where("doc_id = item_id").count() / len(items)
+    assert share >= 0.99
+
+
 def test_common_subsequence():
     rng = random.Random(0)
     for _ in range(200):
