@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontaminate, html_text, packing, pii, quality, secret_scan, simhash, suffix_dedup, token_planes, warc
+from carelake.llm import decontaminate, filter_audit, html_text, packing, pii, quality, secret_scan, simhash, suffix_dedup, token_planes, warc
 from carelake.llm.stages import pseudonym_key, tokenizer_file
 from carelake.session import run_folder
 
@@ -90,3 +90,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 400 bytes goes."""
     found = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes at each step of each order, per language."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
