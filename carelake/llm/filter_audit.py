@@ -32,7 +32,7 @@ EVERY_BYTE = bytes(range(256))
 NOT_CAPITAL = EVERY_BYTE.translate(None, bytes(range(65, 91)))
 NOT_MARKUP = EVERY_BYTE.translate(None, b"#$%&*|")
 
-#: Characters that a trie holds before it is emptied, and that may lie under one prefix.
+#: Characters that a trie holds before it is emptied; under one prefix may lie an eighth of them.
 TRIE_CHARS = 32 << 20
 #: Characters of the shortest prefixes, and how much longer they get at a time.
 PREFIX, LONGER = 8, 8
@@ -112,7 +112,7 @@ def failed_filters(docs: DataFrame, part: str = "lang", limit: int = TRIE_CHARS)
     empty, result = F.lit(""), "doc_id long, part string, failed int"
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(part).cast("string"), empty).alias("part"), F.coalesce("text", empty).alias("text"))
     found = keep(rows.mapInArrow(partial(_within_task, limit=limit), f"{result}, text string"), "copies")
-    open_ = with_prefix(found.where("text is not null"), limit)
+    open_ = with_prefix(found.where("text is not null"), limit // 8)
     open_ = open_.repartitionByRange("prefix").sortWithinPartitions("prefix").select(*FOUND.names, "prefix")
     return found.where("text is null").drop("text").union(open_.mapInArrow(partial(_of_all_tasks, limit=limit), result))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.text_arrays import slices
-from carelake.llm.tokens import encode
+from carelake.llm.tokens import encode, forget_words
 from carelake.store import keep
 
 PIECE = "array<struct<start:int,length:int,sequence:long,offset:int>>"
@@ -94,6 +94,7 @@ def _lengths(docs: DataFrame, tokenizer: str, end_id: int, key: str, text: str,
                     ],
                     ["shard", "key", "n", "rest", "rank", "full", "width", "ids"],
                 )
+        forget_words(tokenizer)
 
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     return rows.mapInArrow(run, f"shard int, key {kind}, n long, rest int, rank long, full long, width int, ids binary")

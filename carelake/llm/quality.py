@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from carelake.llm.text_arrays import BASE, per_text, powers, range_hashes, slices, utf8, words
 
+#: Bytes of text measured at once; measuring takes about 60 times as many.
+SLICE = 1 << 20
 WINDOW = 5
 #: Largest share of a text's characters in n-grams (by words) that occurred earlier in it.
 REPEATED_NGRAMS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -110,13 +112,13 @@ def repetition(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     windows found twice or more.  ``base_failed`` marks texts of under ten
     words or with over a fifth of their words in such windows; ``kept`` also
     asks that no share of repeated characters is over its limit.  A NULL text
-    has no words.  Memory: about 60 times the longest text, 250 MB at least.
+    has no words.  Memory: about 60 times the longest text, 60 MB at least.
     """
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE):
                 found = measure(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), *[pa.array(found[c].astype(np.int64)) for c in FIGURES], pa.array(found["repetitive"])],

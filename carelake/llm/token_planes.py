@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.llm.text_arrays import slices
-from carelake.llm.tokens import encode
+from carelake.llm.tokens import encode, forget_words
 from carelake.store import keep
 
 BLOCK = 1 << 16
@@ -74,6 +74,7 @@ def write_token_planes(
                 row = [shard, start, len(ids), bits, part.column("key").to_pylist(), counts, [len(p) for p in planes], b"".join(planes)]
                 yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
                 start += len(ids)
+        forget_words(tokenizer)
 
     spark_schema = StructType.fromDDL(
         f"shard int, start long, n_ids long, bits boolean, keys array<{kind}>, counts array<long>, planes array<int>, data binary"

@@ -28,16 +28,18 @@ class Encoder:
     """Encodes texts word by word.
 
     Right for tokenizers that split before the space ahead of a word, as
-    byte-level and word-end encodings do.  Strings of special tokens count as
-    ordinary text.
+    byte-level and word-end encodings do.  Texts that hold the string of a
+    special token, which then counts as that token, are encoded whole.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {"\0": b""}
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Strings that word by word would be read wrongly; a null marks the beginning of a text here.
+        self.whole = re.compile("|".join(map(re.escape, ["\0", *special])))
         self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
         #: What the space before a word becomes in the model's input; nothing if the tokenizer drops it.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
@@ -48,7 +50,7 @@ class Encoder:
         for w in words:
             if not w.isalpha():
                 core = w.rstrip(MARKS)
-                if core != w and core[-1:].isalpha():
+                if core != w and core[-1:].isalpha() and (core.isascii() or self._steady(core[-1])):
                     ends[w] = core, f"\0{w[len(core):]}"
                 elif w[:1] == "\n" and w != "\n":
                     ends[w] = "\0\n", f"\0{w[1:]}"
@@ -84,19 +86,24 @@ class Encoder:
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and then ``end_id``, as little-endian bytes of ``dtype``."""
         if len(self.known) > REMEMBERED:
-            self.known = {"\0": b""}
-        split = []
-        for text in texts:
+            self.forget()
+        split, whole = [], {}
+        for i, text in enumerate(texts):
+            if text and self.whole.search(text):
+                whole[i], text = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes(), None
             text = f"\0{text or ''}"
             split.append(CUT.split(text) if IRREGULAR.search(text) else text.replace("\n", " \n").split(" "))
         if new := set().union(*split) - self.known.keys():
             self._learn(new)
         end = np.array([end_id], self.dtype).tobytes()
-        out = [b"".join(itemgetter(*words, "\0")(self.known)) + end for words in split]
+        out = [whole.get(i, b"") + b"".join(itemgetter(*words, "\0")(self.known)) + end for i, words in enumerate(split)]
         for w in [w for w in new if len(w) > LONGEST]:
             del self.known[w]
         return out
 
+    def forget(self) -> None:
+        self.known = {"\0": b""}
+
 
 @functools.cache
 def encoder(spec: str) -> Encoder:
@@ -107,3 +114,8 @@ def encoder(spec: str) -> Encoder:
 def encode(texts: pa.Array, spec: str, end_id: int) -> tuple[list[bytes], np.dtype]:
     found = encoder(spec)
     return found.encode(texts.to_pylist(), end_id), found.dtype
+
+
+def forget_words(spec: str) -> None:
+    """Free the memory of the words that the worker has met, at the end of a task."""
+    encoder(spec).forget()

@@ -63,9 +63,9 @@ def test_a_passage_in_very_many_texts_is_not_sorted_in_one_task(spark, monkeypat
     make = lambda n: "".join(rng.choices("abcdefgh", k=n))
     shared = make(420)
     # Each text has its own sign beside the passage; some begin with the same two bytes, and some end with the same one.
-    texts = [f"{make(400)}{chr(0x4E00 + i)}{shared}{chr(0x4E00 + i)}{make(400)}" for i in range(2000)]
+    texts = [f"{make(400)}{chr(0x4E00 + i)}{shared}{chr(0x4E00 + i)}{make(400)}" for i in range(2400)]
     stored = []
     monkeypatch.setattr(suffix_dedup, "keep", lambda df, purpose, keep=suffix_dedup.keep: stored.append(keep(df, purpose)) or stored[-1])
     got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert [(r.n_removed, r.n_spans) for r in got] == [(423, 1)] * 2000
+    assert [(r.n_removed, r.n_spans) for r in got] == [(423, 1)] * 2400
     assert any("passage" in s.columns and s.where("passage is not null").count() >= 2000 for s in stored)

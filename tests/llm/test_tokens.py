@@ -14,7 +14,7 @@ from carelake.llm.packing import pack, plan_sequences
 from carelake.llm.token_planes import pack_block, read_token_planes, unpack_block, write_token_planes
 from carelake.session import run_folder
 
-PARTS = [" ", "  ", "\n", "\t", "a", "b'", "'s", "é", "Σ", "1", "23", ",", " ", "\x1c", "<|endoftext|>", "word", "中", "😀"]
+PARTS = [" ", "  ", "\n", "\t", "a", "b'", "'s", "é", "Σ", "1", "23", ",", " ", "\x1c", "<|endoftext|>", "word", "中", "😀", "İ", "ß", ".", "\0", "ǅ"]
 
 
 def spec(name: str) -> str:
@@ -30,7 +30,6 @@ def odd_rows(n: int) -> list[tuple]:
 
 def expected(name: str, rows: list[tuple], end_id: int) -> dict:
     tokenizer = Tokenizer.from_str(spec(name))
-    tokenizer.encode_special_tokens = True
     return {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, end_id] for r in rows}
 
 
