@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 
 from carelake import store
 from carelake.operators import integrity, merge
-from carelake.plans import alerting, briefing_writer, cohorts, delivery, follow_up, identity, ingest, operations, risk_model, views
+from carelake.plans import alerting, briefing_writer, cohorts, delivery, follow_up, identity, ingest, intake, operations, risk_model, views
 from carelake.session import run_folder
 from carelake.sources import alerts, landing
-from carelake.sources.tables import ALL_INPUT_TABLES, Tables
+from carelake.sources.tables import ALL_INPUT_TABLES, RECORD_TABLES, Tables
 from carelake.streaming import alert_feed, encounter_feed, missed_alerts
 from carelake.streaming.feeds import read_batches, table_stream
 
 # Reporting clock of the records extract (zone-free wall-clock time).
 REPORT_CLOCK = "2024-06-30 12:00:00"
+# The clock of the alert list after new exports have been taken in.
+INTAKE_CLOCK = "2025-01-06 12:00:00"
 # The clock one day earlier, for the day-over-day alert comparison.
 PREVIOUS_CLOCK = "2024-06-29 12:00:00"
 
@@ -324,7 +326,7 @@ def type_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Typed rows of one table's landing files; rejected lines become the table ``carelake.rejected_<table>``."""
     lines = Tables(spark, data_dir).csv_landing
-    store.publish(spark, landing.rejected(lines, table), f"rejected_{table}")
+    store.publish(spark, landing.type_check(lines, table), f"rejected_{table}")
     return landing.load(lines, table)
 
 
@@ -480,6 +482,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.full_refresh(spark, {name: getattr(t, name) for name in ALL_INPUT_TABLES})
 
 
+def export_to_alerts(spark: SparkSession, data_dir: str, state: str | None = None, as_of: str | None = INTAKE_CLOCK) -> DataFrame:
+    """Take the landing lines into the records under ``state`` and return the alert list over them.
+
+    A new folder starts from the stored tables; a later run with the same folder
+    takes in only lines that are new.
+    """
+    t = Tables(spark, data_dir)
+    stored = intake.take_in(spark, t.csv_landing, _state(spark, "records", state), {name: getattr(t, name) for name in RECORD_TABLES})
+    return cohorts.high_risk_alerts(*[stored.table(name) for name in ("patients", "conditions", "encounters")], as_of=as_of)
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Each stream job reads its input table as a stream, processes everything

@@ -24,3 +24,26 @@ def upsert(table: DataFrame, landing: DataFrame, key: str = "Id", order: tuple[s
     kept = table.join(keys, norm_key(table[key]) == keys["_k"], "left_anti")
     origin = F.coalesce(F.col("origin"), F.lit("table")) if "origin" in table.columns else F.lit("table")
     return kept.select(*base, origin.alias("origin")).unionByName(incoming)
+
+
+#: Columns that tell which landing line a stored row came from; NULL for other rows.
+SOURCE = {"file": "source_file", "line_no": "source_line"}
+
+
+def with_source(table: DataFrame) -> DataFrame:
+    """Rows that came from no landing line."""
+    return table.withColumns({"source_file": F.lit(None).cast("string"), "source_line": F.lit(None).cast("long")})
+
+
+def upsert_lines(stored: DataFrame, landing: DataFrame, key: str = "Id") -> DataFrame:
+    """``upsert`` for landing rows that arrive bit by bit: a stored row gives way only to a newer line.
+
+    ``stored`` and the result have the columns of ``with_source``.  The order in
+    which lines arrive doesn't matter, nor do lines that arrive again.
+    """
+    incoming = landing.withColumnsRenamed(SOURCE).select(*stored.columns)
+    keys = incoming.select(norm_key(key).alias("_k")).distinct()
+    same = norm_key(stored[key]) == keys["_k"]
+    earlier = stored.where("source_file is not null").join(keys, same, "left_semi")
+    newest = pick_one(incoming.unionByName(earlier), norm_key(key), [F.col(c) for c in SOURCE.values()])
+    return stored.join(keys, same, "left_anti").unionByName(newest.select(*stored.columns))

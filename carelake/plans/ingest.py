@@ -104,14 +104,16 @@ def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     The rows become the tables ``carelake.loaded_<table>``; lines that break a
     rule are set aside in ``carelake.rejected_lines`` with their file and reason.
-    A file whose header doesn't fit its table is refused whole.
+    A file that isn't named after its table or whose header doesn't fit is refused whole.
     """
     lines = keep(landing.read_exports(spark, folder), "exports")
+    checked = keep(landing.checked_lines(lines), "exports")
     for table in RECORD_TABLES:
-        store.publish(spark, landing.load(lines, table), f"loaded_{table}")
-    store.publish(spark, landing.type_check(lines), "rejected_lines")
-    files = landing.header_check(lines).groupBy("table_name").agg(
-        F.count(F.when(F.col("header_ok"), 1)).alias("files_loaded"), F.count(F.when(~F.col("header_ok"), 1)).alias("files_refused")
+        store.publish(spark, landing.accepted(checked, table), f"loaded_{table}")
+    store.publish(spark, landing.rejected(checked), "rejected_lines")
+    good = landing.loaded_files(lines).select("file", F.lit(True).alias("_loaded"))
+    files = landing.header_check(lines).join(good, "file", "left").groupBy("table_name").agg(
+        F.count("_loaded").alias("files_loaded"), F.count_if(F.col("_loaded").isNull()).alias("files_refused")
     )
     loaded = None
     for table in RECORD_TABLES:

@@ -1,7 +1,9 @@
-"""The three named analyses as SQL views.
+"""The three named analyses as SQL views and table functions.
 
 The views hold SQL text over the stored tables, so each query of a view reads
-what the tables hold at that moment.
+what the tables hold at that moment.  In a database they are there for every
+session; after ``USE`` of it, ``high_risk_alerts_at(clock)`` gives the alert list
+at any time.
 """
 
 from __future__ import annotations
@@ -13,19 +15,26 @@ CURRENT = """
     SELECT lower(rtrim(Id)) AS Id, max(struct(STOP, TOTAL_CLAIM_COST, START, lower(rtrim(PATIENT)) AS PATIENT, ENCOUNTERCLASS)) AS v
     FROM {encounters} GROUP BY lower(rtrim(Id))"""
 
+#: The next stay is looked for within the month, and then at the beginning of the patient's next month with a stay,
+#: so that a patient with very many stays is spread over several tasks.
 READMISSIONS = f"""
 WITH latest AS ({CURRENT}),
 stays AS (
-    SELECT Id, v.PATIENT, v.START, v.STOP, v.ENCOUNTERCLASS FROM latest WHERE lower(rtrim(v.ENCOUNTERCLASS)) = 'inpatient'
+    SELECT Id, v.PATIENT, v.START, v.STOP, v.ENCOUNTERCLASS, trunc(v.START, 'MONTH') AS month FROM latest
+    WHERE lower(rtrim(v.ENCOUNTERCLASS)) = 'inpatient'
 ),
 followed AS (
-    SELECT *, lead(START) OVER w AS next_start, lead(ENCOUNTERCLASS) OVER w AS next_class FROM stays
-    WINDOW w AS (PARTITION BY PATIENT ORDER BY START, Id)
+    SELECT *, lead(struct(START, Id, ENCOUNTERCLASS)) OVER (PARTITION BY PATIENT, month ORDER BY START, Id) AS next FROM stays
+),
+months AS (SELECT PATIENT, month, min(struct(START, Id, ENCOUNTERCLASS)) AS first FROM stays GROUP BY PATIENT, month),
+later AS (SELECT PATIENT, month, lead(first) OVER (PARTITION BY PATIENT ORDER BY month) AS next FROM months),
+pairs AS (
+    SELECT f.*, coalesce(f.next, l.next) AS n FROM followed f JOIN later l ON f.PATIENT <=> l.PATIENT AND f.month <=> l.month
 )
 SELECT Id AS CurrentEncounterId, PATIENT AS PatientId, START AS AdmissionDate, STOP AS DischargeDate,
-       next_start AS NextAdmissionDate, next_class AS NextClass,
-       CASE WHEN datediff(next_start, STOP) <= 30 THEN 'yes' ELSE 'no' END AS Is_30_Day_Readmission
-FROM followed"""
+       n.START AS NextAdmissionDate, n.ENCOUNTERCLASS AS NextClass,
+       CASE WHEN datediff(n.START, STOP) <= 30 THEN 'yes' ELSE 'no' END AS Is_30_Day_Readmission
+FROM pairs"""
 
 RISK_STRATIFICATION = """
 WITH flags AS (
@@ -62,12 +71,19 @@ WHERE HasDiabetes = 1 AND HasHypertension = 1 OR d.n * e.n >= 3"""
 
 VIEWS = {"readmissions": READMISSIONS, "risk_stratification": RISK_STRATIFICATION, "high_risk_alerts": HIGH_RISK_ALERTS}
 
+ALERT_COLUMNS = "PatientID STRING, PatientName STRING, CurrentAge INT, HasDiabetes INT, HasHypertension INT, Total30DayEncounters BIGINT"
+
 
-def register(spark: SparkSession, tables: dict[str, str], as_of: str | None = None) -> None:
+def register(spark: SparkSession, tables: dict[str, str], as_of: str | None = None, database: str | None = None) -> None:
     """Create or replace the views over ``tables``: SQL names of ``patients``, ``encounters`` and ``conditions``.
 
     Without ``as_of`` the alert view reads the clock whenever it is queried.
+    Without ``database`` the views belong to this session.
     """
     clock = f"TIMESTAMP_NTZ '{as_of}'" if as_of else "localtimestamp()"
     for name, text in VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text.format(**tables, clock=clock)}")
+        view = f"VIEW `{database}`.`{name}`" if database else f"TEMPORARY VIEW {name}"
+        spark.sql(f"CREATE OR REPLACE {view} AS {text.format(**tables, clock=clock)}")
+    if database:
+        body = HIGH_RISK_ALERTS.format(**tables, clock="high_risk_alerts_at.clock")
+        spark.sql(f"CREATE OR REPLACE FUNCTION `{database}`.high_risk_alerts_at(clock TIMESTAMP_NTZ) RETURNS TABLE({ALERT_COLUMNS}) RETURN {body}")

@@ -200,7 +200,7 @@ def encounter_upserts(stream: DataFrame, encounters: DataFrame, state: str, chec
         ready = lines.join(known, "file", "left_semi").unionByName(
             headers.join(lines.select("file").distinct(), "file", "left_semi")
         )
-        write_batch(landing.rejected(ready, "encounters"), f"{state}/rejected", batch_id)
+        write_batch(landing.type_check(ready, "encounters"), f"{state}/rejected", batch_id)
         loaded = landing.load(ready, "encounters")
 
         previous = read_batches(spark, f"{state}/encounters")
