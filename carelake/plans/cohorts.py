@@ -20,7 +20,7 @@ sequence operators instead of a whole-patient window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import clock, day_diff, encounter_class, full_name, month_start, norm_key, round4, year_diff
@@ -125,33 +125,41 @@ def high_risk_alerts(
     record system's view does; ``count="encounters"`` counts encounters.
     Each fact is aggregated per patient first, so the joins are one-to-one.
     """
-    if count not in ("pairs", "encounters"):
-        raise ValueError("count must be 'pairs' or 'encounters'")
     now = clock(as_of)
-    people = current_patients(patients, "FIRST", "LAST", "BIRTHDATE").select(
-        F.col("Id").alias("_pid"), "FIRST", "LAST", "BIRTHDATE"
-    )
+    kept = diagnosis_counts(kept_conditions(conditions, encounters), norm_key("PATIENT"))
+    visits = recent_visits(current_encounters(encounters, "START"), now, days)
+    return alert_list(alert_people(patients), kept, visits, now, min_count, count)
+
+
+def alert_people(patients: DataFrame) -> DataFrame:
+    """``_pid`` and what the alert list shows of each patient."""
+    return current_patients(patients, "FIRST", "LAST", "BIRTHDATE").select(F.col("Id").alias("_pid"), "FIRST", "LAST", "BIRTHDATE")
+
+
+def diagnosis_counts(conditions: DataFrame, *keys: Column) -> DataFrame:
+    """The tracked diagnoses and the number of condition rows per ``_pid``, the first key, and any further ones."""
     code = F.rtrim(F.col("CODE"))
-    diagnoses = (
-        kept_conditions(conditions, encounters)
-        .where(F.col("PATIENT").isNotNull())
-        .groupBy(norm_key("PATIENT").alias("_pid"))
-        .agg(
-            F.max(F.when(code == DIABETES_CODE, 1).otherwise(0)).alias("HasDiabetes"),
-            F.max(F.when(code == HYPERTENSION_CODE, 1).otherwise(0)).alias("HasHypertension"),
-            F.count(F.lit(1)).alias("_conditions"),
-        )
-    )
-    cutoff = F.timestamp_add("DAY", F.lit(-days), now)
-    visits = (
-        current_encounters(encounters, "START")
-        .where((F.col("START") >= cutoff) & F.col("PATIENT").isNotNull())
-        .groupBy(F.col("PATIENT").alias("_pid"))
-        .agg(F.count(F.lit(1)).alias("_visits"))
+    return conditions.where(F.col("PATIENT").isNotNull()).groupBy(keys[0].alias("_pid"), *keys[1:]).agg(
+        F.max(F.when(code == DIABETES_CODE, 1).otherwise(0)).alias("HasDiabetes"),
+        F.max(F.when(code == HYPERTENSION_CODE, 1).otherwise(0)).alias("HasHypertension"),
+        F.count(F.lit(1)).alias("_conditions"),
     )
+
+
+def recent_visits(current: DataFrame, now: Column, days: int = 30) -> DataFrame:
+    """``_visits`` per ``_pid``: encounters from ``days`` before ``now`` on, later ones included."""
+    recent = (F.col("START") >= F.timestamp_add("DAY", F.lit(-days), now)) & F.col("PATIENT").isNotNull()
+    return current.where(recent).groupBy(F.col("PATIENT").alias("_pid")).agg(F.count(F.lit(1)).alias("_visits"))
+
+
+def alert_list(
+    people: DataFrame, diagnoses: DataFrame, visits: DataFrame, now: Column, min_count: int = 3, count: str = "pairs"
+) -> DataFrame:
+    """The alert list from what is known per patient."""
+    if count not in ("pairs", "encounters"):
+        raise ValueError("count must be 'pairs' or 'encounters'")
     total = F.col("_visits") * F.col("_conditions") if count == "pairs" else F.col("_visits")
-    joined = people.join(diagnoses, "_pid").join(visits, "_pid")
-    out = joined.select(
+    out = people.join(diagnoses, "_pid").join(visits, "_pid").select(
         F.col("_pid").alias("PatientID"),
         full_name().alias("PatientName"),
         year_diff("BIRTHDATE", now).alias("CurrentAge"),

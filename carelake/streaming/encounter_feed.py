@@ -3,9 +3,8 @@
 * ``utilization_windows``: per-patient counts over trailing 30-day windows in
   event time, a watermarked window aggregation written by Spark's file
   sink (exactly once through the sink's own commit log).
-* ``alert_list_updates``: the high-risk alert list recomputed after each
-  batch over every encounter seen so far; each batch stores its list
-  snapshot and the newly qualifying patients under its batch id.
+* ``alert_list_updates``: the high-risk alert list after each batch, kept
+  current from the encounters that the batch changes.
 * ``volume_updates``: monthly encounters and exact distinct patients kept
   current.  The current version of every encounter is stored partitioned
   by month; a batch rewrites only the months it touches (its own rows and
@@ -24,11 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions import encounter_class, epoch_instant, month_start, norm_key
+from carelake.functions import clock, encounter_class, epoch_instant, month_start, norm_key
 from carelake.operators.versions import current_encounters, pick_one
 from carelake.plans import cohorts
 from carelake.sources import landing
-from carelake.streaming.feeds import for_each_batch, read_batches, run_available, write_batch
+from carelake.store import keep
+from carelake.streaming.feeds import batch_path, for_each_batch, read_batches, run_available, write_batch
 
 
 # ----------------------------------------------------------- utilization
@@ -52,29 +52,61 @@ def utilization_windows(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ alert list
 
-SEEN_COLUMNS = ("Id", "PATIENT", "START", "STOP", "TOTAL_CLAIM_COST", "ENCOUNTERCLASS")
+def current_versions(stream: DataFrame) -> DataFrame:
+    """The chosen version of each encounter that a batch changes, and whether the batch is the first to hold it.
+
+    A streaming aggregation: Spark keeps one version per encounter in its state
+    store and looks up only those of the batch.
+    """
+    version = F.struct("STOP", "TOTAL_CLAIM_COST", "START", "Id", norm_key("PATIENT").alias("PATIENT"))
+    rows = stream.select(norm_key("Id").alias("_id"), version.alias("v"), F.current_timestamp().alias("batch_time"))
+    found = rows.groupBy("_id").agg(F.max("v").alias("v"), F.min("batch_time").alias("first"), F.max("batch_time").alias("last"))
+    return found.select("_id", "v.PATIENT", "v.START", (F.col("first") == F.col("last")).alias("new"))
 
 
 def alert_list_updates(stream: DataFrame, patients: DataFrame, conditions: DataFrame, state: str,
-                       checkpoint: str, as_of: str | None = None, count: str = "pairs") -> None:
+                       checkpoint: str, as_of: str | None = None, count: str = "pairs", days: int = 30) -> None:
     """After each batch, store the alert list over all encounters seen and the patients new to it.
 
-    Only the encounter columns the list needs are kept as seen rows
-    (``<state>/seen``); snapshots go to ``<state>/lists`` and newly
-    qualifying patients to ``<state>/entered``, each under its batch id.
+    Three things are carried from batch to batch, and none grows with the
+    encounters seen: ``<state>/recent`` has those of the last ``days``,
+    ``<state>/diagnoses`` the counts of each patient's conditions whose
+    encounter has been seen, and ``<state>/lists`` the list.  Newly qualifying
+    patients go to ``<state>/entered``.  All are written under the batch id.
     """
     spark = stream.sparkSession
+    people = keep(cohorts.alert_people(patients), "alerts")
+    by_encounter = keep(cohorts.diagnosis_counts(conditions, norm_key("PATIENT"), norm_key("ENCOUNTER").alias("_id")), "alerts")
+    now = clock(as_of)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*SEEN_COLUMNS), f"{state}/seen", batch_id)
-        seen = read_batches(spark, f"{state}/seen", through=batch_id).drop("batch_id")
-        current = cohorts.high_risk_alerts(patients, conditions, seen, as_of=as_of, count=count)
-        write_batch(current, f"{state}/lists", batch_id)
-        now = read_batches(spark, f"{state}/lists").where(F.col("batch_id") == batch_id).drop("batch_id")
-        previous = read_batches(spark, f"{state}/lists").where(F.col("batch_id") == batch_id - 1).select("PatientID")
-        write_batch(now.join(previous, "PatientID", "left_anti"), f"{state}/entered", batch_id)
+    def before(table: str, batch_id: int) -> DataFrame | None:
+        stored = read_batches(spark, f"{state}/{table}") if batch_id else None
+        return None if stored is None else stored.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
-    run_available(for_each_batch(stream, handle), checkpoint)
+    def after(table: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        write_batch(rows, f"{state}/{table}", batch_id)
+        return spark.read.schema(rows.schema).parquet(batch_path(f"{state}/{table}", batch_id))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changed = keep(batch, "alerts")
+        recent = changed.where(F.col("START") >= F.timestamp_add("DAY", F.lit(-days), now)).select("_id", "PATIENT", "START")
+        if (earlier := before("recent", batch_id)) is not None:
+            recent = earlier.join(changed.select("_id"), "_id", "left_anti").unionByName(recent)
+        visits = cohorts.recent_visits(after("recent", batch_id, recent), now, days)
+
+        diagnoses = by_encounter.join(changed.where("new").select("_id"), "_id", "left_semi").drop("_id")
+        if (earlier := before("diagnoses", batch_id)) is not None:
+            diagnoses = diagnoses.unionByName(earlier)
+        diagnoses = after("diagnoses", batch_id, diagnoses.groupBy("_pid").agg(
+            F.max("HasDiabetes").alias("HasDiabetes"), F.max("HasHypertension").alias("HasHypertension"), F.sum("_conditions").alias("_conditions")
+        ))
+
+        current = after("lists", batch_id, cohorts.alert_list(people, diagnoses, visits, now, count=count))
+        previous = before("lists", batch_id)
+        entered = current if previous is None else current.join(previous.select("PatientID"), "PatientID", "left_anti")
+        write_batch(entered, f"{state}/entered", batch_id)
+
+    run_available(for_each_batch(current_versions(stream), handle).outputMode("update"), checkpoint)
 
 
 def latest_list(spark: SparkSession, state: str) -> DataFrame | None:

@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from carelake import jobs
+from carelake.sources.tables import Tables
 
 
 def _stage(source_dir: str, target_dir: str, table: str, parts: int, upto: int) -> None:
@@ -76,3 +80,31 @@ def test_utilization_windows_match_brute_force(spark, tiny_dir):
     )
     assert windows.exceptAll(brute).count() == 0
     assert brute.exceptAll(windows).count() == 0
+
+
+def test_alert_stream_equals_the_list_after_every_batch(spark, small_dir, tmp_path):
+    """Versions, encounters and references that arrive late change the list as if all had been there at once."""
+    from pyspark.sql import functions as F
+
+    from carelake.plans import cohorts
+    from carelake.streaming.feeds import read_batches
+
+    source, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    t = Tables(spark, small_dir)
+    os.makedirs(f"{source}/encounters.parquet")
+    data = pq.read_table(f"{small_dir}/encounters.parquet")
+    recent = data.filter(pc.greater(data["START"], pa.scalar(datetime(2024, 5, 20))))
+    parts = [recent.slice(i, len(recent)).take(list(range(0, len(recent) - i, 3))) for i in range(3)]
+    for i, part in enumerate(parts):
+        pq.write_table(part, f"{source}/encounters.parquet/part-{i}.parquet")
+        for name in ("patients", "conditions"):
+            if not os.path.exists(f"{source}/{name}.parquet"):
+                os.symlink(f"{small_dir}/{name}.parquet", f"{source}/{name}.parquet")
+        got = jobs.streaming_alerts(spark, source, state=state)
+        want = cohorts.high_risk_alerts(t.patients, t.conditions, spark.read.parquet(f"{source}/encounters.parquet"), as_of=jobs.REPORT_CLOCK)
+        assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    entered = read_batches(spark, f"{state}/state/entered").groupBy("PatientID").agg(F.count("*"))
+    assert got.select("PatientID").exceptAll(entered.select("PatientID")).isEmpty()
+    # Only the encounters of the last 30 days are carried on.
+    kept = read_batches(spark, f"{state}/state/recent").where("batch_id = 2")
+    assert kept.where(F.col("START") < F.lit("2024-05-31 12:00:00").cast("timestamp_ntz")).isEmpty()
