@@ -27,6 +27,7 @@ from carelake.functions import clock, day_diff, encounter_class, full_name, mont
 from carelake.operators.integrity import kept_rows
 from carelake.operators.sequence import with_count_before, with_next
 from carelake.operators.versions import current_encounters, current_patients
+from carelake.store import keep
 
 # Diagnosis-text terms of the risk flags (matched as substrings, ignoring case).
 RISK_TERMS = {"Has_Diabetes": "diabetes", "Has_Hypertension": "hypertension", "Has_Asthma": "asthma"}
@@ -56,7 +57,7 @@ def readmissions(
     """
     stays = current_encounters(encounters, "ENCOUNTERCLASS", *carry).where(encounter_class("ENCOUNTERCLASS") == encounter_class_name)
     stays = stays.select("Id", "PATIENT", "START", "STOP", "ENCOUNTERCLASS", *carry)
-    nxt = with_next(stays, ["PATIENT"], ["START", "Id"], ["START", "ENCOUNTERCLASS"], bucket=F.to_date("START"))
+    nxt = with_next(stays, ["PATIENT"], ["START", "Id"], ["START", "ENCOUNTERCLASS"])
     flag = F.when(day_diff("STOP", "next_START") <= days, F.lit("yes")).otherwise(F.lit("no"))
     return nxt.select(
         F.col("Id").alias("CurrentEncounterId"),
@@ -217,7 +218,7 @@ def chains(readmitted: DataFrame) -> DataFrame:
     a stay's chain number is the count of earlier 'no' stays.
     """
     numbered = with_count_before(
-        readmitted,
+        keep(readmitted, "chains"),
         ["PatientId"],
         ["AdmissionDate", "CurrentEncounterId"],
         F.col("Is_30_Day_Readmission") == "no",
