@@ -35,12 +35,17 @@ from carelake.streaming.feeds import batch_path, for_each_batch, read_batches, r
 
 def utilization_counts(stream: DataFrame, window_days: int = 30, slide_days: int = 1,
                        lateness: str = "2 days") -> DataFrame:
-    """Watermarked counts per (patient, window); START is read as a UTC instant."""
+    """Watermarked counts per (patient, window); START is read as a UTC instant.
+
+    Encounters are first counted per day, so that each updates the state once;
+    closed days then add up to windows.
+    """
     rows = stream.where(F.col("PATIENT").isNotNull()).select(
         norm_key("PATIENT").alias("PATIENT"), epoch_instant("START").alias("event_time")
     )
-    windows = F.window("event_time", f"{window_days} days", f"{slide_days} days")
-    agg = rows.withWatermark("event_time", lateness).groupBy("PATIENT", windows.alias("w")).count()
+    days = rows.withWatermark("event_time", lateness).groupBy("PATIENT", F.window("event_time", "1 day").alias("day")).count()
+    windows = F.window("day", f"{window_days} days", f"{slide_days} days")
+    agg = days.groupBy("PATIENT", windows.alias("w")).agg(F.sum("count").alias("count"))
     return agg.select("PATIENT", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
 
 

@@ -60,11 +60,20 @@ def test_restart_matches_batch(spark, tiny_dir, tmp_path, name):
     assert expected.exceptAll(streamed).count() == 0
 
 
-def test_utilization_windows_match_brute_force(spark, tiny_dir):
+@pytest.mark.parametrize("restarted", [False, True])
+def test_utilization_windows_match_brute_force(spark, tiny_dir, tmp_path, restarted):
     """Every closed 30-day window, slid by one day, counted directly from the table."""
     from pyspark.sql import functions as F
 
-    windows = jobs.streaming_utilization(spark, tiny_dir)
+    if restarted:  # in order of time, so that no row comes too late to count
+        source, state = str(tmp_path / "tables"), str(tmp_path / "state")
+        os.makedirs(f"{tmp_path}/sorted")
+        pq.write_table(pq.read_table(f"{tiny_dir}/encounters.parquet").sort_by("START"), f"{tmp_path}/sorted/encounters.parquet")
+        for upto in (2, 4):
+            _stage(f"{tmp_path}/sorted", source, "encounters", parts=4, upto=upto)
+            windows = jobs.streaming_utilization(spark, source, state=state, max_files=1)
+    else:
+        windows = jobs.streaming_utilization(spark, tiny_dir)
     assert windows.columns == ["PATIENT", "window_start", "window_end", "count"]
     enc = spark.read.parquet(f"{tiny_dir}/encounters.parquet")
     latest = enc.agg(F.max("START")).first()[0]
