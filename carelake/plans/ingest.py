@@ -99,14 +99,16 @@ def full_refresh(spark: SparkSession, tables: dict[str, DataFrame], database: st
     return out
 
 
-def load_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+def load_export_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Load a folder of CSV export files, subfolders included, into typed tables; one row of counts per table.
 
     The rows become the tables ``carelake.loaded_<table>``; lines that break a
     rule are set aside in ``carelake.rejected_lines`` with their file and reason.
     A file that isn't named after its table or whose header doesn't fit is refused whole.
+    With ``multiline``, quoted text may hold line breaks.
     """
-    lines = keep(landing.read_exports(spark, folder), "exports")
+    lines = landing.read_exports(spark, folder)
+    lines = keep(landing.join_records(lines) if multiline else lines, "exports")
     checked = keep(landing.checked_lines(lines), "exports")
     for table in RECORD_TABLES:
         store.publish(spark, landing.accepted(checked, table), f"loaded_{table}")
