@@ -13,6 +13,7 @@ is reduced to their numbers once, and the later passes read that.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ COMMON, RAREST = 0.1, 5
 #: Least cosine of candidates: reworded items are often below 0.5, the more so the larger the benchmark.
 NEAR = 0.33
 #: Share of an item's words found in order: enough alone, and enough with half of the last sentence.
+#: Items of fewer words must be verbatim, with their words side by side: a few common words are soon found in order.
+SHORT = 12
 VERBATIM, REWORDED = 0.8, 0.6
 #: Items compared in one pass over the corpus; more take more passes.
 ITEMS = 5000
@@ -192,6 +195,12 @@ def _in_order(masks: dict[int, int], length: int, found: list[int]) -> int:
     return length - row.bit_count()
 
 
+def _in_place(masks: dict[int, int], length: int, found: list[int], at: list[int]) -> int:
+    """``_in_order`` of a short item, whose words must stand together; ``at`` is the place of each word found."""
+    width = length + length // 8
+    return max((_in_order(masks, length, found[k : bisect_left(at, at[k] + width)]) for k in range(len(found))), default=0)
+
+
 def _masks(terms: list[int]) -> dict[int, int]:
     out: dict[int, int] = {}
     for i, t in enumerate(terms):
@@ -245,7 +254,9 @@ def _find(docs: DataFrame, items: list[tuple], key: str, text: str) -> DataFrame
                     for p, q, i, doc, length, a, b in np.stack([p, q, i, doc, length, a, b])[:, enough].T.tolist():
                         region = found[a:b].tolist()
                         share = _in_order(masks[i], length, region) / length
-                        if share >= REWORDED and share > best.get((doc, i), (0,))[0]:
+                        if length < SHORT and share >= VERBATIM:
+                            share = _in_place(masks[i], length, region, at[a:b].tolist()) / length
+                        if share >= (REWORDED if length >= SHORT else VERBATIM) and share > best.get((doc, i), (0,))[0]:
                             tail = len(answers[i])
                             if share >= VERBATIM or 2 * _in_order(answer_masks[i], tail, region) >= tail:
                                 best[doc, i] = share, float(near[p, q])

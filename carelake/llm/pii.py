@@ -192,14 +192,14 @@ def _replace(text: str | None, key: bytes) -> tuple[str | None, list[tuple[str,
     return "".join([*out, text[at:]]), spans
 
 
-def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with pseudonyms in ``text``, and ``replaced``: kind, start and length of each in the new text.
+def pseudonymize(docs: DataFrame, key: bytes, text: str = "text", spans: str = "replaced") -> DataFrame:
+    """The rows of ``docs`` with pseudonyms in ``text``, and ``spans``: kind, start and length of each in the new text.
 
     ``key`` is up to 64 secret bytes.  Rows without personal data, NULL and
-    empty texts are unchanged; a column that was named ``replaced`` is dropped.
+    empty texts are unchanged; a column that has the name of ``spans`` is dropped.
     """
-    docs = docs.drop("replaced")
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"replaced {REPLACED}").fields])
+    docs = docs.drop(spans)
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"{spans} {REPLACED}").fields])
     place = docs.columns.index(text)
     kinds = to_arrow_schema(schema)
 
@@ -207,7 +207,7 @@ def pseudonymize(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
         for batch in batches:
             texts, found = zip(*[_replace(t, key) for t in batch.column(place).to_pylist()]) if len(batch) else ([], [])
             columns = [*batch.columns[:place], pa.array(texts, batch.schema[place].type), *batch.columns[place + 1 :]]
-            spans = [[dict(zip(("kind", "start", "length"), s)) for s in row] for row in found]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, kinds.field("replaced").type)], schema.names)
+            listed = [[dict(zip(("kind", "start", "length"), s)) for s in row] for row in found]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(listed, kinds.field(spans).type)], schema.names)
 
     return docs.mapInArrow(run, schema)

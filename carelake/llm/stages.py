@@ -30,38 +30,50 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return os.environ[name].encode() if name else secrets.token_bytes(32)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number of their own in ``_row``, stored so that it stays; ``doc_id`` may be NULL or repeated."""
-    return keep(docs.withColumn("_row", F.monotonically_increasing_id()), "stages")
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own, stored so that it stays, and its column; ``doc_id`` may be NULL or repeated."""
+    row = _free(docs, "_row")
+    return keep(docs.withColumn(row, F.monotonically_increasing_id()), "stages"), row
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = _numbered(docs)
-    rejected = keep(quality.repetition(rows, key="_row").where("not kept").select("_row"), "stages")
-    return rows.join(rejected, "_row", "left_anti").select(*docs.columns)
+    rows, row = _numbered(docs)
+    rejected = keep(quality.repetition(rows, key=row).where("not kept").select(row), "stages")
+    return rows.join(rejected, row, "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest ``doc_id``, or any if none has one."""
-    rows = _numbered(docs)
-    groups = simhash.near_duplicate_groups(rows, key="_row", shingle=3, distance=3)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(keep(first.select("first._row"), "stages"), "_row", "left_semi").select(*docs.columns)
+    rows, row = _numbered(docs)
+    groups = simhash.near_duplicate_groups(rows, key=row, shingle=3, distance=3)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    members = keep(groups.join(rows.select(row, "doc_id"), row).select("component_id", order.alias("member")), "stages")
+    first = members.groupBy("component_id").agg(F.min("member").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # The few that go are looked up, not the many that stay, so that the texts needn't be shuffled.
+    gone = members.join(first, "component_id").where("member.row != first.row").select(F.col("member.row").alias(row))
+    return rows.join(keep(gone, "stages"), row, "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    rows = _numbered(docs)
+    rows, row = _numbered(docs)
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = keep(decontaminate.benchmark_matches(rows, benchmark, key="_row").select("_row").distinct(), "stages")
-    return rows.join(found, "_row", "left_anti").select(*docs.columns)
+    found = keep(decontaminate.benchmark_matches(rows, benchmark, key=row).select(row).distinct(), "stages")
+    return rows.join(found, row, "left_anti").select(*docs.columns)
 
 
 def pseudonymized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    return pii.pseudonymize(docs, pseudonym_key(spark)).select(*docs.columns)
+    return pii.pseudonymize(docs, pseudonym_key(spark), spans=_free(docs, "replaced")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

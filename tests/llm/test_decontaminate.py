@@ -45,6 +45,17 @@ def test_reworded_items_of_a_large_benchmark_are_found(spark):
     assert share >= 0.99
 
 
+def test_short_items_must_stand_together(spark):
+    rng = random.Random(6)
+    common = "what is the time who was it and of to in a".split()
+    docs = [(i, " ".join(rng.choice(common) if rng.random() < 0.5 else prose(rng, 1) for _ in range(200))) for i in range(400)]
+    items = [(1, "What is the time?"), (2, "Who was it?"), (3, f"{prose(rng, 40)}.")]
+    docs += [(900, f"{prose(rng, 50)} What is the time? {prose(rng, 50)}"), (901, f"{prose(rng, 9)} {items[2][1]}")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    plain = {(d, i) for d, t in docs for i, x in items if f" {x.lower().strip('?.')} " in f" {t.lower().replace('?', '').replace('.', '')} "}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == plain and {(900, 1), (901, 3)} <= plain
+
+
 def test_common_subsequence():
     rng = random.Random(0)
     for _ in range(200):

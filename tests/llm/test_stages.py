@@ -44,6 +44,16 @@ def test_rows_without_an_id_or_with_the_same_one_are_judged_alone(spark, tmp_pat
     assert texts(stages.one_of_each_group, [*good, (None, f"{long} end"), (9, long), (None, f"{long} End")]) == sorted([*want, long])
 
 
+def test_columns_with_the_names_of_working_columns_come_through(spark, tmp_path):
+    spark.createDataFrame([(1, fresh(70, 40))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, f"{fresh(i)} call 4111 1111 1111 1111", f"own {i}", i * 1.5) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string, Replaced double")
+    for stage in (stages.good_texts, stages.one_of_each_group, stages.without_benchmark, stages.pseudonymized):
+        got = stage(spark, docs, str(tmp_path))
+        assert got.schema == docs.schema
+        assert sorted((r.doc_id, r._row, r.Replaced) for r in got.collect()) == [(a, c, d) for a, _, c, d in rows]
+
+
 def test_stages_take_an_empty_table(spark, docs):
     empty = docs.where("false")
     for stage in (stages.good_texts, stages.one_of_each_group, stages.pseudonymized, stages.packed):
