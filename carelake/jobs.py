@@ -584,12 +584,11 @@ def streaming_volume(spark: SparkSession, data_dir: str, state: str | None = Non
 def streaming_encounter_upsert(spark: SparkSession, data_dir: str, state: str | None = None,
                                max_files: int | None = None) -> DataFrame:
     """Landing encounter lines upserted into the stored encounters batch by batch."""
-    folder = _state(spark, "upsert_stream", state)
+    folder, encounters = _state(spark, "upsert_stream", state), Tables(spark, data_dir).encounters
     encounter_feed.encounter_upserts(
-        table_stream(spark, _table_path(data_dir, "csv_landing"), max_files), Tables(spark, data_dir).encounters,
-        f"{folder}/state", f"{folder}/checkpoint",
+        table_stream(spark, _table_path(data_dir, "csv_landing"), max_files), encounters, f"{folder}/state", f"{folder}/checkpoint"
     )
-    return encounter_feed.upserted_encounters(spark, f"{folder}/state")
+    return encounter_feed.upserted_encounters(encounters, f"{folder}/state")
 
 
 # ------------------------------------------------------------ risk model

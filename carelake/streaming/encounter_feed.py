@@ -7,12 +7,10 @@
   current from the encounters that the batch changes.
 * ``volume_updates``: monthly encounters and exact distinct patients kept
   current.  The current version of every encounter is stored partitioned
-  by month; a batch rewrites only the months it touches (its own rows and
-  the months of the versions it replaces) and recomputes only those
-  months' volumes.
-* ``encounter_upserts``: landing lines checked, typed and upserted into the
-  stored encounters batch by batch; the newest (file, line_no) of a key
-  wins across batches.
+  by month; a batch reads and rewrites only the months it touches.
+* ``encounter_upserts``: landing lines checked, typed and stored as changes
+  of the encounters batch by batch; the newest (file, line_no) of a key wins
+  across batches.
 
 Replays after a restart rewrite exactly the folders of the replayed batch
 and read only state written by earlier batches, so they change nothing.
@@ -20,15 +18,16 @@ and read only state written by earlier batches, so they change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import clock, encounter_class, epoch_instant, month_start, norm_key
-from carelake.operators.versions import current_encounters, pick_one
+from carelake.operators.merge import SOURCE, upsert_lines, with_source
+from carelake.operators.versions import pick_one
 from carelake.plans import cohorts
 from carelake.sources import landing
 from carelake.store import keep
-from carelake.streaming.feeds import batch_path, for_each_batch, read_batches, run_available, write_batch
+from carelake.streaming.feeds import batch_path, complete_parts, for_each_batch, read_batches, run_available, write_batch
 
 
 # ----------------------------------------------------------- utilization
@@ -130,65 +129,55 @@ def entered_patients(spark: SparkSession, state: str) -> DataFrame | None:
 
 # ------------------------------------------------------------ volumes
 
-VERSION_COLUMNS = ("Id", "PATIENT", "START", "STOP", "TOTAL_CLAIM_COST", "ENCOUNTERCLASS")
+def monthly_versions(stream: DataFrame) -> DataFrame:
+    """The chosen version of each encounter that a batch changes, and all ``months`` its versions have ever begun in.
 
-
-def _versions(df: DataFrame) -> DataFrame:
-    return df.select(*VERSION_COLUMNS).withColumn("period", month_start("START"))
+    A streaming aggregation, so stored encounters needn't be searched for the Ids of a batch.
+    """
+    version = F.struct("STOP", "TOTAL_CLAIM_COST", "START", "Id", "PATIENT", "ENCOUNTERCLASS")
+    rows = stream.select(norm_key("Id").alias("_id"), version.alias("v"), month_start("START").alias("month"))
+    # collect_set leaves out NULL, so months are wrapped.
+    found = rows.groupBy("_id").agg(F.max("v").alias("v"), F.collect_set(F.struct("month")).alias("months"))
+    return found.select(
+        "_id", norm_key("v.PATIENT").alias("PATIENT"), encounter_class("v.ENCOUNTERCLASS").alias("encounter_class"),
+        month_start("v.START").alias("period"), "months",
+    )
 
 
 def volume_updates(stream: DataFrame, state: str, checkpoint: str) -> None:
     """Keep ``<state>/current`` (one version per encounter, by month) and ``<state>/volume`` current.
 
-    Per batch: the stored versions of the batch's Ids are found with a
-    semi-join on the Id column alone, the winner per Id among them and the
-    batch rows is chosen as in the batch analyses, and only the months that
-    lose or gain a row are rewritten (dynamic partition overwrite).  The
-    rewritten months' rows are cut from their lineage with a reliable
-    checkpoint before they overwrite the folder they were read from.
+    A batch reads and rewrites only the months that its encounters are in or
+    were in before (dynamic partition overwrite).  Their rows are cut from
+    their lineage with a reliable checkpoint before they overwrite the folder
+    they were read from.  A replayed batch finds the same encounters and months
+    in the stream's state, so it also completes one that stopped half-way.
     """
     spark = stream.sparkSession
-    current_path = f"{state}/current"
-    volume_path = f"{state}/volume"
+    current_path, volume_path = f"{state}/current", f"{state}/volume"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = _versions(batch)
-        ids = incoming.select(norm_key("Id").alias("_k")).distinct()
-        stored = _stored(spark, current_path)
-        if stored is not None:
-            replaced = stored.join(ids, norm_key(stored["Id"]) == ids["_k"], "left_semi")
-            candidates = incoming.unionByName(replaced.select(*incoming.columns))
-        else:
-            candidates = incoming
-        winners = current_encounters(candidates.drop("period")).withColumn("period", month_start("START"))
-        touched = candidates.select("period").union(winners.select("period"))
-        # Months touched by an earlier try of this batch are done again: it may have stopped half-way.
-        tried = _stored(spark, f"{state}/touched/batch_id={batch_id}")
-        touched = (touched if tried is None else touched.union(tried)).distinct().checkpoint()
-        touched.write.mode("overwrite").parquet(f"{state}/touched/batch_id={batch_id}")
-        if stored is not None:
-            # ``touched`` holds at most one row per calendar month, a bound
-            # independent of the data volume, so it is broadcast.
-            keep = (
-                stored.join(F.broadcast(touched), "period", "left_semi")
-                .join(ids, norm_key(stored["Id"]) == ids["_k"], "left_anti")
+        changed = keep(batch, "volumes")
+        touched = changed.select(F.explode("months").alias("m")).select("m.month").distinct()
+        months = changed.drop("months").withColumn("filler", F.lit(False))
+        if (stored := _stored(spark, current_path)) is not None:
+            # At most one row per calendar month, whatever the data volume, so it is broadcast.
+            there = stored.join(F.broadcast(touched), stored["period"].eqNullSafe(touched["month"]), "left_semi")
+            months = months.unionByName(
+                there.where("not filler").join(changed.select(F.col("_id").alias("_k")), F.col("_id").eqNullSafe(F.col("_k")), "left_anti")
             )
-            months = keep.unionByName(winners.select(*keep.columns))
-        else:
-            months = winners
-        # A marker without Id keeps each touched month's folder in the overwrite, even if its last encounter has left.
-        markers = touched.select(*[F.col("period") if c == "period" else F.lit(None).alias(c) for c in months.columns])
-        months = months.where("Id is not null").unionByName(markers).checkpoint(eager=True)
-        (months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(current_path))
-        volumes = (
-            months.groupBy("period", encounter_class("ENCOUNTERCLASS").alias("encounter_class"))
-            .agg(F.count("Id").alias("encounters"), F.count_distinct("PATIENT").alias("patients"))
+        # A filler row keeps each touched month's folder in the overwrite, even if its last encounter has left.
+        fillers = touched.select(
+            *[F.lit(None).cast("string").alias(c) for c in ("_id", "PATIENT", "encounter_class")], F.col("month").alias("period"), F.lit(True).alias("filler")
         )
-        (volumes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(volume_path))
+        months = months.unionByName(fillers).checkpoint(eager=True)
+        volumes = months.groupBy("period", "encounter_class").agg(
+            F.count_if(~F.col("filler")).alias("encounters"), F.count_distinct("PATIENT").alias("patients")
+        )
+        for rows, path in ((months, current_path), (volumes, volume_path)):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path)
 
-    run_available(for_each_batch(stream, handle), checkpoint)
+    run_available(for_each_batch(monthly_versions(stream), handle).outputMode("update"), checkpoint)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -211,19 +200,26 @@ def stored_volume(spark: SparkSession, state: str) -> DataFrame | None:
 
 # ------------------------------------------------------------ upserts
 
+#: Parts into which changed encounters are divided by key; a merge rewrites only those with changes.
+BUCKETS = 64
+
+
+def _bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
 def encounter_upserts(stream: DataFrame, encounters: DataFrame, state: str, checkpoint: str) -> None:
-    """Check, type and upsert each batch of landing lines into ``<state>/encounters``.
+    """Check and type each batch of landing lines and store what they change in ``encounters``.
 
     Header lines are kept (``<state>/headers``) so later batches can check
     their files; data lines of a file whose header has not arrived yet wait
     in ``<state>/pending``.  Rejected lines go to ``<state>/rejected`` with
-    their reason.  The stored table keeps each landing row's (file, line_no)
-    so a later batch replaces it only with a newer line.  Each batch writes
-    a full new version of the table under its batch id and reads the
-    previous batch's version, so a replay rewrites the same version.
+    their reason.  The newest line of each key goes to ``<state>/changes`` under
+    the batch id and the key's bucket, so a batch neither reads nor writes the
+    encounters stored before it.  ``upserted_encounters`` puts the changes in
+    their place, and ``merge_changes`` does so for good.
     """
     spark = stream.sparkSession
-    base = [c for c in encounters.columns]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(F.col("line_no") == 1).select("file", "line_no", "line"), f"{state}/headers", batch_id)
@@ -238,33 +234,53 @@ def encounter_upserts(stream: DataFrame, encounters: DataFrame, state: str, chec
             headers.join(lines.select("file").distinct(), "file", "left_semi")
         )
         write_batch(landing.type_check(ready, "encounters"), f"{state}/rejected", batch_id)
-        loaded = landing.load(ready, "encounters")
-
-        previous = read_batches(spark, f"{state}/encounters")
-        if previous is not None and batch_id > 0:
-            prev = previous.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
-        else:
-            prev = encounters.select(*base, F.lit("table").alias("origin"),
-                                     F.lit(None).cast("string").alias("_file"),
-                                     F.lit(None).cast("long").alias("_line_no"))
-        keys = loaded.select(norm_key("Id").alias("_k")).distinct()
-        earlier = (prev.where(F.col("origin") == "landing")
-                   .join(keys, norm_key(prev["Id"]) == keys["_k"], "left_semi")
-                   .select(*base, F.col("_file").alias("file"), F.col("_line_no").alias("line_no")))
-        newest = pick_one(loaded.select(*base, "file", "line_no").unionByName(earlier), norm_key("Id"),
-                          [F.col("file"), F.col("line_no")], key_name="_k")
-        kept = prev.join(newest.select("_k"), norm_key(prev["Id"]) == F.col("_k"), "left_anti")
-        incoming = newest.select(*base, F.lit("landing").alias("origin"),
-                                 F.col("file").alias("_file"), F.col("line_no").alias("_line_no"))
-        write_batch(kept.unionByName(incoming), f"{state}/encounters", batch_id)
+        loaded = landing.load(ready, "encounters").select(*encounters.columns, "file", "line_no")
+        newest = pick_one(loaded, norm_key("Id"), [F.col("file"), F.col("line_no")], key_name="_k")
+        changes = newest.withColumnsRenamed(SOURCE).withColumn("bucket", _bucket(F.col("_k"))).drop("_k")
+        write_batch(changes.repartition("bucket"), f"{state}/changes", batch_id, ["bucket"])
 
     run_available(for_each_batch(stream, handle), checkpoint)
 
 
-def upserted_encounters(spark: SparkSession, state: str) -> DataFrame | None:
-    """The stored encounters after the last committed batch."""
-    versions = read_batches(spark, f"{state}/encounters")
-    if versions is None:
-        return None
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == last).drop("batch_id", "_file", "_line_no")
+def _stored_and_changes(encounters: DataFrame, state: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Encounters as last merged, the changes since, and up to which batch each bucket is merged (``None`` before the first merge)."""
+    spark, table = encounters.sparkSession, with_source(encounters)
+    parts = lambda number: table.withColumns({number: F.lit(0), "bucket": F.lit(0)}).schema
+    changes = spark.read.schema(parts("batch_id")).parquet(f"{state}/changes")
+    done = complete_parts(spark, f"{state}/merged", "through")
+    if not done:
+        return table.withColumn("bucket", _bucket(norm_key("Id"))), changes, None
+    merged = spark.read.schema(parts("through")).parquet(f"{state}/merged").where(F.col("through").isin(done))
+    # One row per bucket, so it is broadcast.
+    last = F.broadcast(merged.groupBy("bucket").agg(F.max("through").alias("last")))
+    stored = merged.join(last, "bucket").where(F.col("through") == F.col("last")).drop("through", "last")
+    since = changes.join(last, "bucket", "left").where(F.col("batch_id") > F.coalesce("last", F.lit(-1))).drop("last")
+    return stored, since, last
+
+
+def upserted_encounters(encounters: DataFrame, state: str) -> DataFrame:
+    """``encounters`` with the changes of all committed batches, and each row's ``origin``."""
+    stored, changes, _ = _stored_and_changes(encounters, state)
+    current = upsert_lines(stored.drop("bucket"), changes)
+    origin = F.when(F.col("source_file").isNull(), "table").otherwise("landing")
+    return current.select(*encounters.columns, origin.alias("origin"))
+
+
+def merge_changes(encounters: DataFrame, state: str) -> int:
+    """Merge all changes into ``<state>/merged`` and return how many buckets that rewrote.
+
+    The first merge divides all of ``encounters``; later ones rewrite only the
+    buckets with changes since.  Run it between runs of the stream, as often as
+    reading should be fast.  Earlier folders stay for whoever reads them, and one
+    that a stopped merge left incomplete is never read.
+    """
+    stored, changes, merged = _stored_and_changes(encounters, state)
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return 0
+    if merged is not None:
+        stored = stored.join(F.broadcast(changes.select("bucket").distinct()), "bucket", "left_semi")
+    rows = upsert_lines(stored.drop("bucket"), changes).withColumn("bucket", _bucket(norm_key("Id")))
+    path = f"{state}/merged/through={newest}"
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    return encounters.sparkSession.read.parquet(path).select("bucket").distinct().count()

@@ -117,3 +117,45 @@ def test_alert_stream_equals_the_list_after_every_batch(spark, small_dir, tmp_pa
     # Only the encounters of the last 30 days are carried on.
     kept = read_batches(spark, f"{state}/state/recent").where("batch_id = 2")
     assert kept.where(F.col("START") < F.lit("2024-05-31 12:00:00").cast("timestamp_ntz")).isEmpty()
+
+
+def test_merging_changes_between_batches_alters_nothing(spark, tiny_dir, tmp_path):
+    """The table reads the same before and after a merge, and a merge rewrites only buckets with changes."""
+    from carelake.streaming import encounter_feed
+
+    source, state = str(tmp_path / "tables"), str(tmp_path / "state")
+    encounters = Tables(spark, tiny_dir).encounters
+    rewritten = []
+    for upto in (4, 7, 60):
+        _stage(tiny_dir, source, "csv_landing", parts=60, upto=upto)
+        before = jobs.streaming_encounter_upsert(spark, source, state=state).checkpoint()
+        rewritten.append(encounter_feed.merge_changes(encounters, f"{state}/state"))
+        os.makedirs(f"{state}/state/merged/through=999/bucket=0", exist_ok=True)  # as left by a merge that was stopped
+        pq.write_table(pa.table({"Id": ["half"]}), f"{state}/state/merged/through=999/bucket=0/part.parquet")
+        after = encounter_feed.upserted_encounters(encounters, f"{state}/state")
+        assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    expected = jobs.merge_encounters(spark, tiny_dir)
+    assert after.exceptAll(expected).isEmpty() and expected.exceptAll(after).isEmpty()
+    assert rewritten[0] == encounter_feed.BUCKETS and encounter_feed.merge_changes(encounters, f"{state}/state") == 0
+
+
+def test_volume_counts_encounters_without_id_and_moves_between_months(spark, tmp_path):
+    """A later version moves an encounter to another month; one without an Id or a start counts as in the table."""
+    from carelake.plans.operations import patient_volume
+    from carelake.streaming import encounter_feed
+    from carelake.streaming.feeds import table_stream
+
+    names = "Id string, START timestamp_ntz, STOP timestamp_ntz, PATIENT string, ENCOUNTERCLASS string, TOTAL_CLAIM_COST decimal(10,2)"
+    day = lambda month, d=1: datetime(2024, month, d)
+    batches = [
+        [("a", day(1), day(1, 2), "p", "inpatient", None), (None, day(1), day(1, 2), "q", "inpatient", None), ("b", None, None, "p", None, None)],
+        [("A ", day(2), day(2, 2), "p", "inpatient", None), ("c", day(1), day(1, 2), "p", "ambulatory", None)],
+        [(None, day(3), day(3, 2), None, "inpatient", None), ("b", day(2), day(2, 3), "r", "inpatient", None)],
+    ]
+    folder = str(tmp_path / "encounters")
+    for rows in batches:
+        spark.createDataFrame(rows, names).coalesce(1).write.mode("append").parquet(folder)
+        encounter_feed.volume_updates(table_stream(spark, folder), f"{tmp_path}/s", f"{tmp_path}/c")
+        got = encounter_feed.stored_volume(spark, f"{tmp_path}/s")
+        want = patient_volume(spark.read.parquet(folder))
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
