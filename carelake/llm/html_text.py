@@ -1,10 +1,16 @@
 """Main text of web pages, with each site's template removed.
 
 What a site repeats on its pages (menus, footers, notices) shows as element
-subtrees with equal content.  Every subtree outside an article is hashed, Spark
-counts per host with how many different main passages it appears, and subtrees that go
-with a large share of them are deleted.  Copies of one page share their main
-passage, so they never make its text look like a template.  Elements that say by
+subtrees with equal content.  Subtrees are hashed, Spark counts per host with how
+many different main passages each appears, and those that go with a large share of
+them are deleted.  Copies of one page share their main passage, so they never
+make its text look like a template.  In an article, plain paragraphs, headings,
+lists and tables are its text however often they recur; only labelled elements and
+sections count there.
+
+Reader comments differ from page to page, so what recurs is only their element's
+name and labels.  Such an element goes if, on nearly all pages that have it, it ends an
+article whose plain text is longer.  Elements that say by
 their name or class that they aren't text go as well, which covers sites with few
 pages; a class says nothing of an element that holds an article or most of the page.
 """
@@ -25,11 +31,14 @@ from carelake.store import keep
 
 #: Different main passages with which a subtree must appear to count as template, and their share of all on the host.
 PAGES, SHARE = 5, 0.3
+#: Share of the pages with a kind of element on which it must end the article to count as its appendix.
+APPENDED = 0.8
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[/!?]?[A-Za-z][^"'>]*+(?:"[^"]*+"[^"'>]*+|'[^']*+'[^"'>]*+)*+>|<[/!?]?[A-Za-z][^>]*+>""", re.S)
 NAME = re.compile(r"</?([A-Za-z][A-Za-z0-9:-]*)")
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+SECTIONS = {"div", "section", "ul", "ol", "dl"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 ASIDE = RAW | set("head nav header footer aside form dialog menu button select object video audio canvas".split())
@@ -93,18 +102,50 @@ class Page:
         end = self.tags[last][1] if last < len(self.tags) else len(self.html)
         return xxhash.xxh64_intdigest(self.html[self.tags[first][0] : end]) - (1 << 63)
 
-    def subtrees(self) -> list[int]:
-        """A hash of each element outside articles, but for the page's frame."""
-        return [
-            self._hash(e)
-            for e, x in enumerate(self.elements) if not self.article[e] and x[0] not in ("html", "body", "head", "title")
-        ]
+    def _kind(self, e: int) -> int | None:
+        """A hash of a section's name and labels, numbers aside; ``None`` for other elements and outside articles."""
+        name, labels = self.elements[e][:2]
+        words = sorted(w for w in labels if w.isalpha())
+        return xxhash.xxh64_intdigest(" ".join(["<", name, *words])) - (1 << 63) if words and name in SECTIONS and self.article[e] else None
+
+    def _recurs(self, e: int) -> bool:
+        """Whether an element may be a template if its content recurs."""
+        name, labels = self.elements[e][:2]
+        if self.article[e]:
+            return name not in ("article", "main") and bool(labels or name in SECTIONS - {"ul", "ol", "dl"})
+        return name not in ("html", "body", "head", "title")
+
+    def _appended(self) -> dict[int, bool]:
+        """For each kind of section in the articles, whether all of that kind end them and are shorter than the plain text."""
+        kinds = {e: kind for e in range(len(self.elements)) if (kind := self._kind(e)) is not None}
+        if not kinds:
+            return {}
+        ends, starts = [0, *[t[1] for t in self.tags]], [*[t[0] for t in self.tags], len(self.html)]
+        sizes = [len(self.html[a:b].strip()) for a, b in zip(ends, starts)]
+        plain, apart = bytearray(len(sizes)), []  # whether each run of text is plain, and each element in a section or an aside
+        for e, (name, _, first, last, parent) in enumerate(self.elements):  # inner elements come after those around them
+            apart.append(self.article[e] and (e in kinds or name in ASIDE or parent >= 0 and apart[parent]))
+            if self.article[e]:
+                plain[first + 1 : last + 1] = bytes([not apart[e]]) * (last - first)
+        total, text = [0, *accumulate(sizes)], [0, *accumulate(n * p for n, p in zip(sizes, plain))]
+        found = {}
+        for e, kind in kinds.items():
+            _, _, first, last, _ = self.elements[e]
+            ends_it = text[last + 1] == text[-1] and total[last + 1] - total[first + 1] < text[-1]
+            found[kind] = found.get(kind, True) and ends_it
+        return found
+
+    def subtrees(self) -> dict[int, bool]:
+        """Hashes of what may be template: contents, and kinds of sections with whether they look appended here."""
+        return {self._hash(e): True for e in range(len(self.elements)) if self._recurs(e)} | self._appended()
 
     def main_passage(self) -> int:
-        """A hash of the longest run of text."""
+        """A hash of the longest run of text, in an article if there is one."""
         ends = [0, *[t[1] for t in self.tags]]
-        starts = [*[t[0] for t in self.tags], len(self.html)]
-        a, b = max(zip(ends, starts), key=lambda r: r[1] - r[0])
+        runs = list(zip(ends, [*[t[0] for t in self.tags], len(self.html)]))
+        articles = [x for e, x in enumerate(self.elements) if self.article[e] and (x[4] < 0 or not self.article[x[4]])]
+        inside = [run for _, _, first, last, _ in articles for run in runs[first + 1 : last + 1]]
+        a, b = max(inside or runs, key=lambda r: r[1] - r[0])
         return xxhash.xxh64_intdigest(self.html[a:b]) - (1 << 63)
 
     def text(self, templates: set[int]) -> str:
@@ -115,8 +156,8 @@ class Page:
         state = []  # whether each element goes
         for e, (name, _, _, _, parent) in enumerate(self.elements):
             gone = parent >= 0 and state[parent] or name in ASIDE or e in labelled
-            if not gone and templates and not self.article[e] and name not in ("html", "body"):
-                gone = self._hash(e) in templates
+            if not gone and templates:
+                gone = self._recurs(e) and self._hash(e) in templates or self._kind(e) in templates
             state.append(gone)
         # Elements begin in page order, so the last one to set a tag's fate is the innermost.
         kept = [whole] * (len(self.tags) + 1)
@@ -151,15 +192,17 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
             for k, h, source in zip(*[batch.column(c).to_pylist() for c in ("key", "host", "html")]):
                 page = Page(source)
                 passage = page.main_passage()
-                out += [(k, h, tree, passage) for tree in {None, *page.subtrees()}]  # None stands for the page
-            types = [batch.schema.field("key").type, pa.string(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, types)], ["key", "host", "subtree", "passage"])
+                out += [(k, h, tree, passage, fits) for tree, fits in {None: True, **page.subtrees()}.items()]  # None stands for the page
+            types = [batch.schema.field("key").type, pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)], ["key", "host", "subtree", "passage", "fits"])
 
     trees = keep(
-        rows.select("key", host.alias("host"), "html").mapInArrow(hashes, f"key {kind}, host string, subtree long, passage long"), "html"
+        rows.select("key", host.alias("host"), "html").mapInArrow(hashes, f"key {kind}, host string, subtree long, passage long, fits boolean"), "html"
     )
     counts = keep(
-        trees.groupBy("host", "subtree", "passage").count().groupBy("host", "subtree").count().where(F.col("count") >= PAGES), "html"
+        trees.groupBy("host", "subtree", "passage").agg(F.min("fits").alias("fits"))
+        .groupBy("host", "subtree").agg(F.count_if("fits").alias("count"), F.count("*").alias("n"))
+        .where((F.col("count") >= PAGES) & (F.col("count") >= APPENDED * F.col("n"))).drop("n"), "html"
     )
     hosts = counts.where("subtree is null").select("host", F.col("count").alias("all"))
     templates = keep(

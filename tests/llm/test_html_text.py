@@ -45,3 +45,22 @@ def test_what_a_few_pages_of_a_large_host_share_is_text(spark):
 
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame([page(i) for i in range(40)], "page_id long, url string, html string")).collect()}
     assert got == {i: f"Story number {i} is long enough to stand out" + " References" * (i % 5 == 0) for i in range(40)}
+
+
+def test_adverts_and_comments_in_articles_go_and_recurring_text_stays(spark):
+    """Comments differ on every page; notes within the story, and sections that hold it, have labels that recur as well."""
+
+    def page(i: int) -> tuple[str, str]:
+        said = "".join(f"<div class='entry' id='c{i}{j}'><b>Reader {i * j}</b><p>I say {i + j}</p></div>" for j in range(i % 3 + 1))
+        story = f"<h1>Title {i}</h1><p>Story number {i} is long enough to be the main part of its page, whatever readers may have to say about it.</p>"
+        note = f"<div class='note'>Note {i}</div><p>All rights and wrongs.</p>"
+        html = f"<article>{story}<div class='tools'>Get our app</div>{note}<div class='replies' id='r-{i}'>{said}</div></article>"
+        return f"<body><div>Menu</div>{html}</body>", f"Title {i} {story.split('<p>')[1][:-4]} Note {i} All rights and wrongs."
+
+    def parted(i: int) -> tuple[str, str]:
+        parts = [f"Opening {i}.", f"The story of day {i} follows, and it is much longer than its opening.", f"Closing {i}."]
+        return "<article>" + "".join(f"<div class='{c}'><p>{p}</p></div>" for c, p in zip(("lead", "body", "end"), parts)) + "</article>", " ".join(parts)
+
+    pages = [(i, "https://a.example/", *page(i)) for i in range(20)] + [(100 + i, "https://b.example/", *parted(i)) for i in range(20)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame([p[:3] for p in pages], "page_id long, url string, html string")).collect()}
+    assert got == {i: text for i, _, _, text in pages}
