@@ -87,9 +87,12 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every repeated string of 400 bytes goes."""
+    """What each document loses when every repeated string of 400 bytes goes, and the text that is left."""
     found = suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), length=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut may part the bytes of a character; ``text`` shows the replacement character there.
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    )
 
 
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
