@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from carelake.llm.secret_scan import _ratio, base_spans, samples, scan, train
+from carelake.llm.secret_scan import _ratio, base_spans, made_samples, samples, scan, train
 
 ASSIGN = re.compile(r"""((?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -50,4 +50,31 @@ def test_models_tell_held_out_strings_apart(spark):
     assert sorted(got) == [(1, 0, span), (1, 0, span), (2, 1, []), (3, 0, [])]
     docs = spark.createDataFrame([(1, f"the ordinary words around token={'0123456789abcdef' * 2} here")], "doc_id long, text string")
     assert {r.secret for r in samples(docs).collect()} == {True, False}
-    assert train(samples(docs.where("false"))) == [] and scan(docs, []).first().random == []
+    assert scan(docs, []).first().random == []
+
+
+LONG_WORDS = (
+    "internationalization congratulations responsibilities Donaudampfschifffahrt acknowledgement straightforward uncharacteristically anticonstitutionnellement "
+    "Rechtsschutzversicherung thoroughbred knowledgeable rhythmically psychophysics getHTTPResponseCode XMLHttpRequestFactory max_connections_per_host "
+    "articles/2024/05/31/weather-report 2024-05-31T12 application/x-www-form-urlencoded jquery-3-7-min ==================== --------------x aaaaaaaaaaaaaaaaaaaa "
+    "Mississippi-Ohio hippopotamuses Liechtenstein-Vaduz extraordinarily Wohnungseigentum"
+).split()
+
+
+def test_a_corpus_without_known_secrets_still_finds_random_strings(spark):
+    """Short keys and keys without digits too, and long words, paths, dates and rulers are left alone."""
+    rng = random.Random(10)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["".join(rng.choices(letters + "0123456789" * (i % 2), k=14 + i % 12)) for i in range(400)]
+    docs = spark.createDataFrame([(i, f"my key {k} is here") for i, k in enumerate(keys)] + [(-1, " ".join(LONG_WORDS)), (-2, None)], "doc_id long, text string")
+    weights = train(samples(docs.where("false")))
+    got = {r.doc_id: [tuple(s)[:3] for s in r.random] for r in scan(docs, weights).collect()}
+    assert sum(got[i] == [(7, 3, 7 + len(k))] for i, k in enumerate(keys)) >= 380
+    found = [" ".join(LONG_WORDS)[a:b] for a, _, b in got[-1]]
+    assert (found, got[-2]) == ([], [])
+
+
+def test_a_text_with_very_many_tokens_is_scanned_in_one_pass(spark):
+    text = "user_account_total " * 60000 + "Zq8RtX2mVb7LkP4w" + " monthly-report-index" * 60000
+    row = scan(spark.createDataFrame([(1, text)], "doc_id long, text string"), train(made_samples(spark))).first()
+    assert [(s.start, s.end) for s in row.random] == [(19 * 60000, 19 * 60000 + 16)]
