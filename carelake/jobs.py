@@ -12,6 +12,7 @@ analyses are evaluated at it unless another ``as_of`` is given.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -540,7 +541,7 @@ def streaming_delivery(spark: SparkSession, data_dir: str, url: str | None = Non
     routes = Tables(spark, data_dir).care_routes
     alert_feed.stream_deliveries(table_stream(spark, _table_path(data_dir, "alert_events"), max_files), routes,
                                  target, f"{folder}/receipts", f"{folder}/checkpoint")
-    return read_batches(spark, f"{folder}/receipts")
+    return read_batches(spark, f"{folder}/receipts").drop("commit")
 
 
 def streaming_alerts(spark: SparkSession, data_dir: str, state: str | None = None,
@@ -619,21 +620,20 @@ def webhook_sink(spark: SparkSession, data_dir: str, url: str | None = None, sta
     """Post each alert body to ``url`` and return one stored receipt per attempt.
 
     Without ``url`` the bodies are dropped into an outbox folder under the
-    job's folder, which a collector picks up.  A ``state`` folder that
-    already holds bodies or receipts is refused rather than replaced.
+    job's folder, which a collector picks up.  Run again with the same ``state``
+    folder, it posts only bodies that have no receipt there.
     """
     folder = _state(spark, "webhook", state)
-    bodies = alert_json(spark, data_dir)
-    bodies.write.parquet(f"{folder}/bodies")
-    target = url or f"{folder}/outbox"
-    return delivery.deliver(spark.read.parquet(f"{folder}/bodies"), target, f"{folder}/receipts")
+    bodies = f"{folder}/bodies/run={time.time_ns()}"
+    alert_json(spark, data_dir).write.parquet(bodies)
+    return delivery.deliver_unsent(spark.read.parquet(bodies), url or f"{folder}/outbox", f"{folder}/receipts")
 
 
 def alert_delivery(spark: SparkSession, data_dir: str, url: str | None = None, state: str | None = None) -> DataFrame:
     """The whole alert job: list, payloads, JSON bodies, posts and receipts; one row per attempt with its patient and outcome."""
     folder = _state(spark, "alert_delivery", state)
     receipts = webhook_sink(spark, data_dir, url=url, state=folder)
-    bodies = spark.read.parquet(f"{folder}/bodies").select("PatientID", "event_key")
+    bodies = spark.read.parquet(f"{folder}/bodies").select("PatientID", "event_key").distinct()
     return receipts.join(bodies, "event_key", "left").select(
         "PatientID", "event_key", "status_code", "reason", delivery.outcome_of().alias("outcome"),
     )

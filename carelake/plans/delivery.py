@@ -5,20 +5,28 @@ with a timeout and no retry, and returns one receipt per attempt.  Because a
 task retry can post again, delivery is at least once; the body's SHA-256 is
 sent as an idempotency key so the receiver can drop repeats.  Receipts are
 written once and read back, so later actions never re-send.
+
+``deliver_unsent`` keeps the receipts of all runs in a ledger and posts only
+bodies without one, in commits of limited size.  After a stop, no more than the
+bodies of one commit can be posted again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.session import run_folder
+
 OUTCOMES = ("success", "warning", "http_error", "network_error")
 RECEIPT_SCHEMA = "event_key string, status_code int, reason string, response_body string"
 
@@ -123,6 +131,42 @@ def deliver(
     return bodies.sparkSession.read.parquet(receipts_path)
 
 
+def ledger_receipts(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """All receipts in ``ledger``, those of a commit that was stopped while it was written included; ``None`` if there is no ledger yet."""
+    try:
+        found = spark.read.schema(RECEIPT_SCHEMA).parquet(ledger)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return found.select("event_key", "status_code", "reason", "response_body")
+
+
+def deliver_unsent(
+    bodies: DataFrame, url: str, ledger: str, transport: Transport | None = None, timeout: float = 10.0, commit: int = 10_000
+) -> DataFrame:
+    """POST each different ``body`` that has no receipt in ``ledger`` yet, and return all receipts there.
+
+    About ``commit`` bodies are posted before their receipts are stored, so a
+    repeated task or run posts at most those again.  Any receipt counts, also one
+    of a failure; a NULL body is nothing to post.
+    """
+    spark = bodies.sparkSession
+    due = bodies.where("body is not null").select("body").distinct().withColumn("event_key", F.sha2("body", 256))
+    sent = ledger_receipts(spark, ledger)
+    if sent is not None:
+        due = due.join(sent.select("event_key"), "event_key", "left_anti")
+    # An empty first commit makes the ledger.
+    commits = max(-(-due.count() // commit), int(sent is None))
+    if commits:
+        part, folder = F.pmod(F.xxhash64("event_key"), F.lit(commits)).alias("part"), run_folder(spark, "unsent")
+        due.select("body", part).write.partitionBy("part").parquet(folder)
+        stored = spark.read.schema("body string, part int").parquet(folder)
+        for i in range(commits):
+            deliver(stored.where(F.col("part") == i), url, f"{ledger}/commit={time.time_ns()}", transport, timeout)
+    return ledger_receipts(spark, ledger)
+
+
 def _leave_in_outbox(bodies: DataFrame, folder: str, receipts_path: str, mode: str) -> DataFrame:
     """Store ``bodies`` under ``folder`` for a collector, and a receipt for each once they are there.
 
