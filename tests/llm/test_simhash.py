@@ -48,3 +48,9 @@ def test_groups_reach_the_smallest_key(spark):
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (2, 2), (5, 2), (5, 2), (7, 7), (9, 7)]
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_anchors_are_not_broadcast(spark):
+    """A point has dozens of anchors, which Spark's estimate of the table's size leaves out."""
+    points = spark.createDataFrame([(1, 1), (3, 2)], "fingerprint long, first long")
+    assert "Broadcast" not in close_pairs(points)._jdf.queryExecution().executedPlan().toString()
