@@ -107,8 +107,7 @@ def load_export_folder(spark: SparkSession, folder: str, multiline: bool = False
     A file that isn't named after its table or whose header doesn't fit is refused whole.
     With ``multiline``, quoted text may hold line breaks.
     """
-    lines = landing.read_exports(spark, folder)
-    lines = keep(landing.join_records(lines) if multiline else lines, "exports")
+    lines = landing.read_exports(spark, folder, multiline)
     checked = keep(landing.checked_lines(lines), "exports")
     for table in RECORD_TABLES:
         store.publish(spark, landing.accepted(checked, table), f"loaded_{table}")
