@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from carelake.llm.decontaminate import _in_order, _masks, benchmark_matches
+import numpy as np
+
+from carelake.llm.decontaminate import BINS, _at_most_shared, _in_order, _masks, benchmark_matches
 
 
 def prose(rng: random.Random, n: int) -> str:
@@ -65,3 +67,20 @@ def test_common_subsequence():
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
         assert _in_order(_masks(a), len(a), b) == table[-1][-1]
+
+
+def test_places_with_too_few_shared_words_are_told_without_comparing_order():
+    rng = np.random.default_rng(4)
+    items = rng.integers(0, 3 * BINS, (20, 30))
+    found = np.concatenate([rng.integers(0, 3 * BINS, 2000), items[7]])
+    holds = np.zeros((20, BINS), bool)
+    for i, item in enumerate(items):
+        holds[i, item % BINS] = True
+    which, a = rng.integers(0, 20, 500), rng.integers(0, 1900, 500)
+    which[0], a[0] = 7, 2000
+    b = np.minimum(a + rng.integers(0, 60, 500), len(found))
+    b[0] = len(found)
+    most = _at_most_shared(holds, which, found, a, b)
+    ordered = [_in_order(_masks(items[i].tolist()), 30, found[x:y].tolist()) for i, x, y in zip(which, a, b)]
+    assert (most >= ordered).all() and most[0] == 30 and (most[1:] < 18).all()
+    assert not len(_at_most_shared(holds, which[:0], found, a[:0], b[:0]))
