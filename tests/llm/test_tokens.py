@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from carelake.llm.packing import pack, plan_sequences
 from carelake.llm.token_planes import pack_block, read_token_planes, unpack_block, write_token_planes
+from carelake.llm.tokens import Encoder
 from carelake.session import run_folder
 
 PARTS = [" ", "  ", "\n", "\t", "a", "b'", "'s", "é", "Σ", "1", "23", ",", " ", "\x1c", "<|endoftext|>", "word", "中", "😀", "İ", "ß", ".", "\0", "ǅ"]
@@ -93,3 +94,19 @@ def test_packed_pieces_give_back_all_ids(spark):
         parts.sort()
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
     assert pack(table.where("false"), spec("word_bpe_49k.json"), 1, 256).count() == 0
+
+
+def test_new_words_are_normalized_together():
+    found = Encoder(spec("word_bpe_49k.json"))
+    normalizer, calls = found.normalizer, []
+
+    class Counting:
+        def normalize_str(self, text: str) -> str:
+            calls.append(text)
+            return normalizer.normalize_str(text)
+
+    found.normalizer = Counting()
+    text = " ".join(f"É{a}{b}ß" for a in "abcdefghij" for b in "abcdefghij")
+    want = [*found.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert np.frombuffer(found.encode([text], 1)[0], found.dtype).tolist() == want
+    assert len(calls) < 10
