@@ -110,3 +110,12 @@ def test_new_words_are_normalized_together():
     want = [*found.tokenizer.encode(text, add_special_tokens=False).ids, 1]
     assert np.frombuffer(found.encode([text], 1)[0], found.dtype).tolist() == want
     assert len(calls) < 10
+
+
+def test_words_that_came_again_stay_for_the_next_task():
+    found = Encoder(spec("byte_bpe_50k.json"))
+    texts = ["a often once", "b often"]
+    want = [found.encode([t], 0) for t in texts]
+    found.forget()
+    assert "often" in found.known and "once" not in found.known
+    assert [found.encode([t], 0) for t in texts] == want
