@@ -119,3 +119,33 @@ def test_words_that_came_again_stay_for_the_next_task():
     found.forget()
     assert "often" in found.known and "once" not in found.known
     assert [found.encode([t], 0) for t in texts] == want
+
+
+def test_a_word_is_looked_up_once_however_often_it_comes():
+    class Counting(dict):
+        lookups = 0
+
+        def get(self, word, default=None):
+            self.lookups += 1
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    found = Encoder(spec("word_bpe_49k.json"))
+    found.known = Counting(found.known)
+    text = "to be, or not " * 1000
+    want = [*found.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert np.frombuffer(found.encode([text], 1)[0], found.dtype).tolist() == want
+    assert found.known.lookups < 100
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_with_any_white_space_are_encoded_as_a_whole_would_be(name):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    # Made up for the test, control characters included.
+    texts = [t for s in ["\1", "\n ", " \n", "  ", *spaces] for t in (f"a b{s}c d", f"{s}a, b", f"a b.{s}", s, f"é{s} ß", f"\n{s}É1 b")]
+    found = Encoder(spec(name))
+    want = [[*found.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [np.frombuffer(x, found.dtype).tolist() for x in found.encode(texts, 1)] == want
