alert_json: shuffle old encounters without their details

Symptom: writing the alert bodies shuffled five times as much as it read.
Evidence: over 0.07 GB the job shuffled 358 MB; 167 MB of it were whole encounter rows of all years, sorted out only to find each patient's latest one, and 91 MB the same encounters again for the recent visits.
Fix: everyone on the alert list was seen in the last 30 days, so earlier encounters now bring only what decides between versions, and the recent ones are stored once for the visit counts and the latest encounter.
Effect: at 1 GB of input CPU 513 -> 417 s, shuffle 3.75 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.92 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1740 -> 1118 s, shuffle 24.16 -> 9.96 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 5.54 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 459 -> 386 s, shuffle 3.60 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.91 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -46,10 +46,12 @@ def risk_stratification(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.risk_stratification(t.conditions, t.encounters)
 
 
-def high_risk_alerts(spark: SparkSession, data_dir: str, as_of: str | None = REPORT_CLOCK) -> DataFrame:
+def high_risk_alerts(
+    spark: SparkSession, data_dir: str, as_of: str | None = REPORT_CLOCK, recent: DataFrame | None = None
+) -> DataFrame:
     """The live alert list, counting condition/encounter pairs as the record system does."""
     t = Tables(spark, data_dir)
-    return cohorts.high_risk_alerts(t.patients, t.conditions, t.encounters, as_of=as_of)
+    return cohorts.high_risk_alerts(t.patients, t.conditions, t.encounters, as_of=as_of, recent=recent)
 
 
 def high_risk_alerts_true_count(spark: SparkSession, data_dir: str, as_of: str | None = REPORT_CLOCK) -> DataFrame:
@@ -283,11 +285,16 @@ def latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_payloads(spark: SparkSession, data_dir: str, as_of: str = REPORT_CLOCK) -> DataFrame:
+    """The alert event of every patient on the alert list.
+
+    All of them were seen recently, so their latest encounter is a recent one.
+    """
     t = Tables(spark, data_dir)
+    recent = store.keep(cohorts.recent_current_encounters(t.encounters, as_of), "alerts")
     return alerting.alert_payloads(
-        high_risk_alerts(spark, data_dir, as_of=as_of),
+        high_risk_alerts(spark, data_dir, as_of=as_of, recent=recent),
         t.patients,
-        cohorts.latest_encounter(t.encounters),
+        cohorts.latest_encounter(recent),
         alerting.latest_vitals(t.vital_signs),
         as_of,
     )

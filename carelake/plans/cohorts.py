@@ -119,19 +119,36 @@ def high_risk_alerts(
     days: int = 30,
     min_count: int = 3,
     count: str = "pairs",
+    recent: DataFrame | None = None,
 ) -> DataFrame:
     """Recently seen patients with both tracked diagnosis codes or a high recent count.
 
     ``count="pairs"`` counts condition rows times recent encounters, as the
     record system's view does; ``count="encounters"`` counts encounters.
     Each fact is aggregated per patient first, so the joins are one-to-one.
+    ``recent`` are the ``recent_current_encounters`` of the same time, if there already.
     """
     now = clock(as_of)
+    if recent is None:
+        recent = recent_current_encounters(encounters, as_of, days, "START")
     kept = diagnosis_counts(kept_conditions(conditions, encounters), norm_key("PATIENT"))
-    visits = recent_visits(current_encounters(encounters, "START"), now, days)
+    visits = recent_visits(recent, now, days)
     return alert_list(alert_people(patients), kept, visits, now, min_count, count)
 
 
+def recent_current_encounters(encounters: DataFrame, as_of: str | None = None, days: int = 30, *columns: str) -> DataFrame:
+    """``current_encounters`` that start at or after ``as_of`` minus ``days``.
+
+    A version that starts earlier can still replace a recent one, but is not
+    returned itself.  So of the many earlier ones only that is shuffled which
+    decides between versions: the end and the cost.
+    """
+    since = F.timestamp_add("DAY", F.lit(-days), clock(as_of))
+    decisive = ("Id", "STOP", "TOTAL_CLAIM_COST")
+    slim = encounters.select(*[F.col(c) if c in decisive else F.when(F.col("START") >= since, F.col(c)).alias(c) for c in encounters.columns])
+    return current_encounters(slim, *columns).where(F.col("START").isNotNull())
+
+
 def alert_people(patients: DataFrame) -> DataFrame:
     """``_pid`` and what the alert list shows of each patient."""
     return current_patients(patients, "FIRST", "LAST", "BIRTHDATE").select(F.col("Id").alias("_pid"), "FIRST", "LAST", "BIRTHDATE")

@@ -7,8 +7,11 @@ from datetime import date, datetime, timezone
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from carelake.plans import alerting, operations
+from carelake import jobs
+from carelake.operators.versions import current_encounters
+from carelake.plans import alerting, cohorts, operations
 from carelake.sources import alerts
 
 GOOD = {
@@ -121,3 +124,31 @@ def test_calendar_of_each_encounter(spark):
     got = operations.encounters_with_calendar(spark.createDataFrame(rows, "Id string, PATIENT string, START timestamp_ntz, ENCOUNTERCLASS string"))
     want = [("x", "p", "inpatient", date(2024, 12, 29), 2024, 4, 12, date(2024, 12, 1), 7)] * 2 + [("y", None, None, date(2024, 2, 29), 2024, 1, 2, date(2024, 2, 1), 4)]
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_recent_encounters_are_the_current_ones_of_the_last_days(spark):
+    """Versions of one encounter, made up: earlier and later ones, equal ones, and ones without an Id, patient or time."""
+    early, late, edge = "2024-01-05 08:00:00", "2024-06-20 08:00:00", "2024-05-31 12:00:00"
+    versions = [
+        ("a", late, late, "p", "x", 1), ("A ", early, "2024-06-25 00:00:00", "p", "y", 1),  # begins early, but ends last
+        ("b", early, early, "p", "x", 1), ("b", late, late, "q", "y", 1), ("b", late, late, "Q ", "z", 1),
+        ("c", early, None, "p", "x", 5), ("c", late, None, "p", "y", 5), ("c", None, None, "p", "z", 5),
+        ("d", edge, edge, None, "x", None), ("e", "2024-05-31 11:59:59", late, "p", "x", 1), ("f", None, late, "p", "x", 1),
+        (None, late, late, "p", "x", 1), (None, early, early, "p", "y", 9), ("g", late, late, "p", None, 1), ("g", late, late, "p", None, 1),
+    ]
+    names = "Id string, START string, STOP string, PATIENT string, ENCOUNTERCLASS string, TOTAL_CLAIM_COST int"
+    table = spark.createDataFrame(versions, names).withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("START", "STOP")})
+    for rows in (table, table.limit(0)):
+        want = current_encounters(rows).where(F.col("START") >= F.lit(edge).cast("timestamp_ntz"))
+        got = cohorts.recent_current_encounters(rows, "2024-06-30 12:00:00")
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert sorted(r.Id or "" for r in cohorts.recent_current_encounters(table, "2024-06-30 12:00:00").collect()) == ["", "b", "c", "d", "g"]
+
+
+def test_payloads_tell_of_the_latest_of_all_encounters(spark, odd_dir):
+    latest = {r.patient_id: r for r in jobs.latest_encounter(spark, odd_dir).collect()}
+    payloads = jobs.alert_payloads(spark, odd_dir).collect()
+    assert payloads
+    for r in payloads:
+        e = latest[r.PatientID]
+        assert (r.encounter_id, r.encounter_type, r.primary_dx_code) == (e.encounter_id and f"ENC-{e.encounter_id}", e.ENCOUNTERCLASS, e.REASONCODE)
