@@ -16,7 +16,7 @@ from carelake.functions import norm_key
 from carelake.operators.integrity import orphan_rows, with_parent_flag
 from carelake.operators.merge import SOURCE, upsert_lines, with_source
 from carelake.plans import views
-from carelake.releases import Releases
+from carelake.releases import Releases, new_release
 from carelake.sources import landing
 from carelake.sources.tables import RECORD_TABLES
 from carelake.store import DEFAULT_DATABASE, keep
@@ -86,19 +86,19 @@ def take_in(
 
 def _release(stored: Releases, checked: DataFrame, new: DataFrame, existing: dict[str, DataFrame] | None) -> None:
     loaded = {name: landing.accepted(checked, name) for name in RECORD_TABLES}
-    tables = {}
+    release, merged, tables = new_release(), {}, {}
     for name in MERGED:
         before = with_source(existing[name]) if existing else stored.table(name)
-        tables[name] = keep(upsert_lines(before, loaded[name]), "intake")
+        merged[name] = stored.store(release, name, upsert_lines(before, loaded[name]))
     for name in FACTS:
         columns = [c.name for c in RECORD_TABLES[name]]
         added = loaded[name].select(*columns)
         # Rows set aside before are looked at again, as their encounter may have come since.
         added = added.union(existing[name].select(*columns) if existing else stored.table(f"purged_{name}"))
-        marked = keep(with_parent_flag(added, "ENCOUNTER", tables["encounters"], "_kept"), "intake")
+        marked = keep(with_parent_flag(added, "ENCOUNTER", merged["encounters"], "_kept"), "intake")
         tables[name], tables[f"purged_{name}"] = (marked.where(c).drop("_kept") for c in ("_kept", "not _kept"))
     facts = {name: tables[name] if existing else stored.table(name).union(tables[name]) for name in FACTS}
-    tables["broken_keys"] = _broken_keys(tables["patients"], tables["encounters"], facts)
+    tables["broken_keys"] = _broken_keys(merged["patients"], merged["encounters"], facts)
     tables["rejected_lines"] = landing.rejected(checked)
     tables["taken_lines"] = taken_lines(new)
-    stored.publish(tables)
+    stored.publish(tables, release, stored=MERGED)

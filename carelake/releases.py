@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 from carelake.store import DEFAULT_DATABASE, ensure_database
 
 
+def new_release() -> str:
+    """A name for the next release; later ones sort after it."""
+    return f"r{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class Releases:
     """The tables under ``folder``: ``whole`` ones are replaced by each release, ``growing`` ones gain rows."""
 
@@ -39,13 +44,22 @@ class Releases:
     def table(self, name: str) -> DataFrame:
         return self.spark.sql(self.query(name))
 
-    def publish(self, tables: dict[str, DataFrame]) -> None:
-        """Make these rows current: all rows of each whole table, new rows of each growing one."""
-        if missing := {*self.whole, *self.growing} ^ tables.keys():
+    def store(self, release: str, name: str, rows: DataFrame) -> DataFrame:
+        """Write the rows of ``name`` for a release to come and read them back; its readers don't see them yet."""
+        path = f"{self.folder}/{name}/release={release}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def publish(self, tables: dict[str, DataFrame], release: str | None = None, stored: tuple[str, ...] = ()) -> None:
+        """Make these rows current: all rows of each whole table, new rows of each growing one.
+
+        ``stored`` names the tables whose rows were written for this ``release`` before.
+        """
+        if missing := {*self.whole, *self.growing} ^ {*tables, *stored}:
             raise ValueError(f"a release needs exactly its tables; differing: {sorted(missing)}")
-        release = f"r{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        release = release or new_release()
         for name, rows in tables.items():
-            rows.write.parquet(f"{self.folder}/{name}/release={release}")
+            self.store(release, name, rows)
         self.commit(release)
 
     def commit(self, release: str) -> None:

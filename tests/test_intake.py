@@ -84,3 +84,21 @@ def test_only_the_folders_of_the_current_release_are_read(spark):
     assert stored.table("now").select(F.col("id")).inputFiles()
     with pytest.raises(ValueError):
         stored.publish({"now": spark.range(1)})
+    early = stored.store("r9", "now", spark.range(7))
+    assert early.count() == 7 and stored.table("now").count() == 5
+    stored.publish({"log": spark.range(1)}, "r9", stored=("now",))
+    assert stored.table("now").count() == 7 and stored.table("log").count() == 7
+
+
+def test_broken_keys(spark):
+    """Ids and references are made up for the test."""
+    rows = {"patients": [("p",), ("P ",), ("q",), (None,)],
+            "encounters": [("a", "p"), ("A", "lost"), ("b", None), (None, "Lost "), (None, "q"), ("p", "b")],
+            "conditions": [("p",), ("gone",), ("gone",), (None,)], "medications": []}
+    columns = {"patients": "Id string", "encounters": "Id string, PATIENT string"}
+    t = {name: spark.createDataFrame(some, columns.get(name, "PATIENT string")) for name, some in rows.items()}
+    broken = intake._broken_keys(t["patients"], t["encounters"], {name: t[name] for name in ("conditions", "medications")})
+    assert {tuple(r) for r in broken.collect()} == {
+        ("patients", "Id", "p", 2), ("patients", "Id", None, 1), ("encounters", "Id", "a", 2), ("encounters", "Id", None, 2),
+        ("encounters", "PATIENT", "lost", 2), ("encounters", "PATIENT", "b", 1), ("conditions", "PATIENT", "gone", 2),
+    }
